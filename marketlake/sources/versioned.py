@@ -1,0 +1,97 @@
+"""Keyed tables maintained by merging batches, stored as numbered versions.
+
+A table is a Parquet folder of ``version=<n>`` subfolders, each a complete
+snapshot. A merge reads the latest snapshot, combines it with the incoming
+rows and writes the next one; readers take the highest version. Writing a
+version again (a replayed stream batch) overwrites only that version, so
+replays are idempotent, and every version cuts the lineage of what came
+before it.
+
+This is the layout for plain file systems. With a table format that
+supports ``MERGE INTO`` the same merge rule can run as one statement; the
+rule itself lives in the callers (:class:`CuratedTable`, the serving tables
+of the streaming jobs).
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class VersionedTable:
+    """A folder of numbered snapshots of one table."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _all(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def latest_version(self) -> int | None:
+        df = self._all()
+        if df is None or "version" not in df.columns:
+            return None
+        return df.select(F.max("version")).first()[0]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The snapshot ``version`` (default: the latest); empty if none was written."""
+        if version is None:
+            version = self.latest_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={version}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write (or rewrite) snapshot ``version``."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/version={version}")
+
+
+def merge_by_priority(
+    stored: DataFrame, incoming: DataFrame, keys: list[str], order: list[str], values: list[str]
+) -> DataFrame:
+    """Keep one row per key: the largest ``order`` struct, stored rows winning ties.
+
+    ``order`` columns rank versions (e.g. ``fetched_at``); a stored row is
+    replaced only by an incoming row that ranks strictly higher. Among
+    incoming rows of equal rank the values decide, so the result never
+    depends on row order.
+    """
+    tagged = stored.withColumn("_stored", F.lit(1)).unionByName(incoming.withColumn("_stored", F.lit(0)))
+    rest = [c for c in values if c not in order]
+    best = tagged.groupBy(*keys).agg(F.max(F.struct(*order, "_stored", *rest)).alias("_b"))
+    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in [*order, *rest]])
+
+
+class CuratedTable(VersionedTable):
+    """Minute bars curated to the latest fetched version of each (ticker, time).
+
+    Merge rule: update a stored bar only when the incoming ``fetched_at`` is
+    later; insert keys not yet present; exact repeats count once. Merging a
+    batch twice, or batches in another order, gives the same table.
+    """
+
+    KEYS = ["ticker", "time"]
+    VALUES = ["open", "high", "low", "close", "volume"]
+
+    def __init__(self, spark: SparkSession, path: str):
+        from marketlake.schemas import MINUTE_BAR
+
+        super().__init__(spark, path, MINUTE_BAR)
+
+    def merge(self, batch: DataFrame) -> int:
+        """Merge a batch of fetched bars; returns the version written."""
+        current = self.latest_version()
+        stored = self.read(current)
+        incoming = batch.select(*self.schema.fieldNames())
+        merged = merge_by_priority(stored, incoming, self.KEYS, ["fetched_at"], self.VALUES)
+        nxt = 0 if current is None else current + 1
+        self.write(merged, nxt)
+        return nxt
