@@ -79,7 +79,7 @@ def split_bars_by_company(spark: SparkSession, table_dir: str, target: str | Non
     return read_by_key(spark, target, schemas.EQUITY_BAR)
 
 
-def company_bars(spark: SparkSession, table_dir: str, company: str = "ZQH") -> DataFrame:
+def company_bars(spark: SparkSession, table_dir: str, company: str = "ASGV") -> DataFrame:
     """All typed bars of one company, matched exactly; repeated rows included."""
     return eq.for_key(typed_bars(spark, table_dir), "company", company)
 
