@@ -33,6 +33,15 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(table_dir, name))
 
 
+def table_stream_path(table_dir: str, name: str) -> str:
+    """A path that a file stream can read table ``name`` from, whether it is one file or a folder.
+
+    A file stream needs a folder or a glob; the brace glob matches exactly
+    the table's own entry.
+    """
+    return f"{table_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files of table ``name`` as a stream.
 
