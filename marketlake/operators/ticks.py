@@ -1,10 +1,12 @@
 """Intraday trade ticks: bars, flows, mixes and audits.
 
 Ticks replay: a record can be delivered more than once, every copy equal to
-the first. :func:`unique_ticks` keeps one row per ``seq``; it shuffles on
-``seq``, which is spread evenly whatever the ticker, and the per-ticker
-aggregates after it combine map-side before their own shuffle, so a ticker
-holding a large share of all ticks never lands whole in one task.
+the first. :func:`unique_ticks` keeps each distinct row once, over just the
+columns a job needs (always including ``seq``). It is a hash aggregate that
+collapses copies map-side and shuffles on the whole row, ``seq`` included,
+which spreads evenly whatever the ticker; the per-ticker aggregates after
+it combine map-side before their own shuffle, so a ticker holding a large
+share of all ticks never lands whole in one task.
 
 Feed order within a ticker and day is ``time`` (``HH:mm:ss`` text, which
 sorts chronologically) then ``seq``. First and last prices are ``min_by`` /
@@ -33,9 +35,18 @@ TICK_COLUMNS = [
 ]
 
 
-def unique_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per ``seq``: replayed copies of a record are equal, so any copy stands for all."""
-    return ticks.dropDuplicates(["seq"])
+def unique_ticks(ticks: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each distinct tick row once, projected to ``columns`` (all tick columns by default).
+
+    Replayed copies of a record are equal in every column, so this keeps one
+    row per ``seq``; being a distinct over plain columns it runs as a hash
+    aggregate with map-side combining.
+    """
+    cols = list(dict.fromkeys(["seq", *(columns or TICK_COLUMNS)]))
+    return ticks.select(*cols).distinct()
+
+
+BAR_INPUT = ["ticker", "trade_date", "time", "averagePrice", "volume"]
 
 
 def _priced_order() -> Column:
@@ -57,19 +68,19 @@ def ohlcv(price: str = "averagePrice") -> list[Column]:
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """Daily OHLCV bars and trade counts per ticker from unique ticks."""
-    return unique_ticks(ticks).groupBy("ticker", "trade_date").agg(*ohlcv(), F.count("*").alias("trades"))
+    return unique_ticks(ticks, BAR_INPUT).groupBy("ticker", "trade_date").agg(*ohlcv(), F.count("*").alias("trades"))
 
 
 def minute_bars(ticks: DataFrame) -> DataFrame:
     """One-minute OHLCV bars per ticker, minute in exchange-local time."""
-    t = unique_ticks(ticks).withColumn("minute", local_minute("trade_date", "time"))
+    t = unique_ticks(ticks, BAR_INPUT).withColumn("minute", local_minute("trade_date", "time"))
     return t.groupBy("ticker", "minute").agg(*ohlcv())
 
 
 def vwap(ticks: DataFrame, keys: tuple[str, ...] = ("ticker", "trade_date")) -> DataFrame:
     """Volume-weighted average price per key over ticks with a price and a volume."""
     priced = ticks.filter(F.col("averagePrice").isNotNull() & F.col("volume").isNotNull())
-    agg = unique_ticks(priced).groupBy(*keys).agg(
+    agg = unique_ticks(priced, [*keys, "averagePrice", "volume"]).groupBy(*keys).agg(
         F.sum("volume").alias("total_volume"),
         F.sum(F.col("averagePrice") * F.col("volume")).alias("_notional"),
         F.count("*").alias("trades"),
@@ -90,7 +101,7 @@ def approx_size_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame
     ``accuracy`` bounds the rank error at ``n / accuracy``; sketches are
     merged map-side, so a hot ticker costs one bounded sketch per task.
     """
-    sized = unique_ticks(ticks.filter(F.col("volume").isNotNull()))
+    sized = unique_ticks(ticks.filter(F.col("volume").isNotNull()), ["ticker", "volume"])
     return sized.groupBy("ticker").agg(
         F.count("*").alias("n"),
         F.percentile_approx("volume", 0.5, accuracy).alias("p50"),
@@ -114,7 +125,7 @@ def order_flow(ticks: DataFrame) -> DataFrame:
     vol = F.coalesce(F.col("volume"), F.lit(0))
     is_buy = F.coalesce(F.col("orderType") == "Buy Up", F.lit(False))
     is_sell = F.coalesce(F.col("orderType") == "Sell Down", F.lit(False))
-    agg = unique_ticks(ticks).groupBy("ticker", "trade_date").agg(
+    agg = unique_ticks(ticks, ["ticker", "trade_date", "orderType", "volume"]).groupBy("ticker", "trade_date").agg(
         F.sum(F.when(is_buy, vol).otherwise(0)).alias("buy_volume"),
         F.sum(F.when(is_sell, vol).otherwise(0)).alias("sell_volume"),
         F.sum(F.when(~is_buy & ~is_sell, vol).otherwise(0)).alias("other_volume"),
@@ -129,7 +140,8 @@ def investor_mix(ticks: DataFrame) -> DataFrame:
     The share's window runs over the aggregated rows, a handful per
     ticker-day, not over ticks.
     """
-    agg = unique_ticks(ticks.filter(F.col("volume").isNotNull())).groupBy("ticker", "trade_date", "investorType").agg(
+    mix_cols = ["ticker", "trade_date", "investorType", "volume"]
+    agg = unique_ticks(ticks.filter(F.col("volume").isNotNull()), mix_cols).groupBy("ticker", "trade_date", "investorType").agg(
         F.sum("volume").alias("volume"), F.count("*").alias("trades")
     )
     day_total = F.sum("volume").over(Window.partitionBy("ticker", "trade_date"))
@@ -138,7 +150,7 @@ def investor_mix(ticks: DataFrame) -> DataFrame:
 
 def block_trades(ticks: DataFrame, min_volume: int = 100_000) -> DataFrame:
     """Single trades of at least ``min_volume`` shares, with their notional value."""
-    big = unique_ticks(ticks.filter(F.col("volume") >= min_volume))
+    big = unique_ticks(ticks.filter(F.col("volume") >= min_volume), ["ticker", "trade_date", "time", "volume", "averagePrice"])
     return big.select(
         "seq", "ticker", "trade_date", "time", "volume", (F.col("volume") * F.col("averagePrice")).alias("notional")
     )
@@ -159,7 +171,7 @@ def session_of(time_text) -> Column:
 
 def session_ranges(ticks: DataFrame) -> DataFrame:
     """High, low, volume and trades per ticker, day and session."""
-    t = unique_ticks(ticks).withColumn("session", session_of("time"))
+    t = unique_ticks(ticks, BAR_INPUT).withColumn("session", session_of("time"))
     return t.groupBy("ticker", "trade_date", "session").agg(
         F.max("averagePrice").alias("high"),
         F.min("averagePrice").alias("low"),
@@ -194,7 +206,9 @@ def late_ticks(ticks: DataFrame, delay_seconds: int = 600) -> DataFrame:
     t = ticks.withColumn("event_time", ev).withColumn(
         "_delay_us", F.unix_micros("received_at") - F.unix_micros("event_time")
     )
-    late = unique_ticks(t.filter(F.col("_delay_us") > F.lit(delay_seconds * 1_000_000)))
+    late = unique_ticks(
+        t.filter(F.col("_delay_us") > F.lit(delay_seconds * 1_000_000)), ["ticker", "event_time", "received_at", "_delay_us"]
+    )
     return late.select(
         "seq",
         "ticker",
