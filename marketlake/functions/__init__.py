@@ -6,6 +6,7 @@ from marketlake.functions.parsing import (
     feed_day,
     feed_url,
     first_bar_date,
+    first_element_time,
     normalise_feed_dates,
     parse_bars,
     parse_date,
@@ -37,6 +38,7 @@ __all__ = [
     "feed_day",
     "feed_url",
     "first_bar_date",
+    "first_element_time",
     "format_bar_time",
     "instant_to_local",
     "local_minute",

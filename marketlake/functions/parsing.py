@@ -115,3 +115,13 @@ def feed_url(base: str, name, slice_=None) -> Column:
 def first_bar_date(bars) -> Column:
     """The ``Date`` of the first bar element as a DATE; NULL for an empty array or a NULL element."""
     return parse_date(F.try_element_at(_col(bars), F.lit(1))["Date"])
+
+
+def first_element_time(ticks) -> Column:
+    """The ``time`` (``HH:mm:ss``) of a tick array's first element as a time-of-day text.
+
+    NULL for an empty array, a NULL first element, or a time that does not parse.
+    """
+    first = F.try_element_at(_col(ticks), F.lit(1))
+    t = first["time"]
+    return F.when(t.rlike(TIME_OF_DAY_PATTERN), t)

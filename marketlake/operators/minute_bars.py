@@ -183,6 +183,17 @@ def reconcile_with_ticks(current: DataFrame, tick_minutes: DataFrame) -> DataFra
     return j.select("ticker", "minute", "bar_volume", "tick_volume", status.alias("status"))
 
 
+def history_window(bars: DataFrame, symbols: list[str] | None, start, end) -> DataFrame:
+    """Bars of the given symbols (all when None) whose date of ``time`` lies in [start, end]."""
+    d = F.to_date("time")
+    lo = start if not isinstance(start, str) else F.lit(start).cast("date")
+    hi = end if not isinstance(end, str) else F.lit(end).cast("date")
+    out = bars.filter((d >= lo) & (d <= hi))
+    if symbols is not None:
+        out = out.filter(F.col("ticker").isin(list(symbols)))
+    return out
+
+
 def week_bars(
     bars: DataFrame, as_of: str = "2023-12-13", back: int = 0, span: int = 0, tickers: list[str] | None = None
 ) -> DataFrame:
@@ -193,10 +204,7 @@ def week_bars(
     an array holds at most the minutes of the window, so it is bounded.
     """
     start, end = week_window(F.lit(as_of).cast("date"), back, span)
-    d = F.to_date("time")
-    sel = bars.filter((d >= start) & (d <= end))
-    if tickers is not None:
-        sel = sel.filter(F.col("ticker").isin(list(tickers)))
+    sel = history_window(bars, tickers, start, end)
     cur = current_bars(sel)
     packed = cur.groupBy("ticker").agg(
         F.array_sort(

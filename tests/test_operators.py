@@ -175,3 +175,27 @@ def test_dedup_bars_conflict_flag(spark):
     ]
     out = {r.company: (r.copies, r.conflict, r.close) for r in eq.dedup_bars(spark.createDataFrame(rows, schemas.EQUITY_BAR)).collect()}
     assert out == {"AAA": (2, False, 1.5), "BBB": (2, True, 1.6)}
+
+
+def test_flatten_and_pack_records(spark):
+    df = spark.createDataFrame([("a", 2, "y"), ("a", 1, None), ("b", 1, "z")], "k string, o int, v string")
+    packed = {r.k: [x.v for x in r.records] for r in msg.pack_records(df, ["k"], ["o"], ["v"]).collect()}
+    assert packed == {"a": [None, "y"], "b": ["z"]}
+    nested = spark.createDataFrame([(1, ("p", 2.0))], "id int, s struct<n: string, x: double>")
+    assert msg.flatten_struct(nested, "s").columns == ["id", "n", "x"]
+
+
+def test_first_element_time(spark):
+    from marketlake.functions import first_element_time
+
+    df = spark.createDataFrame(
+        [([("10:16:54",), ("10:15:00",)],), ([],), ([None],), ([("9:1",)],)], "t array<struct<time: string>>"
+    )
+    assert [r[0] for r in df.select(first_element_time("t")).collect()] == ["10:16:54", None, None, None]
+
+
+def test_history_window(spark):
+    f = dt.datetime(2023, 12, 12)
+    rows = [(t, dt.datetime(2023, 12, d, 9, 15), 1.0, 1.0, 1.0, 1.0, 1, f) for t in ["A", "B"] for d in (10, 11, 12)]
+    out = mb.history_window(_bars(spark, rows), ["A"], "2023-12-11", "2023-12-11")
+    assert [(r.ticker, r.time.day) for r in out.collect()] == [("A", 11)]
