@@ -93,7 +93,10 @@ def week_minute_bars_json(spark: SparkSession, table_dir: str, **kw) -> DataFram
 
 
 def curated_minute_bars(spark: SparkSession, table_dir: str, target: str | None = None) -> DataFrame:
-    """Merge every fetched bar into a curated table holding the latest version per ticker-minute."""
+    """Merge every fetched bar into a curated table holding the latest version per ticker-minute.
+
+    Returns the curated table read back.
+    """
     table = CuratedTable(spark, target or run_dir(spark, "curated_minute_bars"))
     table.merge(_bars(spark, table_dir))
     return table.read().select("ticker", "time", "open", "high", "low", "close", "volume", "fetched_at")

@@ -1,20 +1,26 @@
-"""Keyed tables maintained by merging batches, stored as numbered versions.
-
-A table is a Parquet folder of ``version=<n>`` subfolders, each a complete
-snapshot. A merge reads the latest snapshot, combines it with the incoming
-rows and writes the next one; readers take the highest version. Writing a
-version again (a replayed stream batch) overwrites only that version, so
-replays are idempotent, and every version cuts the lineage of what came
-before it.
-
-This is the layout for plain file systems. With a table format that
-supports ``MERGE INTO`` the same merge rule can run as one statement; the
-rule itself lives in the callers (:class:`CuratedTable`, the serving tables
-of the streaming jobs).
+"""Keyed tables maintained by merging batches into Parquet folders.
+
+Two layouts, for plain file systems:
+
+* :class:`VersionedTable`, for small tables (one row per ticker): a folder of
+  ``version=<n>`` snapshots. A merge reads the latest snapshot, combines it
+  with the incoming rows and writes the next; writing a version again (a
+  replayed stream batch) overwrites only that version.
+* :class:`DayTable`, for tables that grow with time (one row per ticker and
+  minute or day): partitioned by day. A merge reads only the days the batch
+  touches (dynamic partition pruning on a semi-join), cuts the lineage with
+  ``checkpoint()`` in the shared checkpoint folder, and overwrites just
+  those day partitions, so its cost follows the batch, not the table.
+
+With a table format that supports ``MERGE INTO`` the same merge rules can
+run as one statement; the rules live in the callers (:class:`CuratedTable`,
+the serving tables of the streaming jobs).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +35,15 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _all(self) -> DataFrame | None:
+    def versions(self) -> DataFrame | None:
+        """All snapshots with their ``version`` column, or None before the first write."""
         try:
             return self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
 
     def latest_version(self) -> int | None:
-        df = self._all()
+        df = self.versions()
         if df is None or "version" not in df.columns:
             return None
         return df.select(F.max("version")).first()[0]
@@ -70,28 +77,75 @@ def merge_by_priority(
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in [*order, *rest]])
 
 
-class CuratedTable(VersionedTable):
+class DayTable:
+    """A keyed table partitioned by a day column, upserted a few days at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.day = day
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def read(self) -> DataFrame:
+        """The whole table (empty if nothing was merged yet)."""
+        stored = self._stored()
+        return stored if stored is not None else self.spark.createDataFrame([], self.schema)
+
+    def upsert(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the days ``incoming`` touches with ``merge(stored rows of those days, incoming)``.
+
+        ``merge`` must return rows of the table schema for exactly those days.
+        """
+        stored = self._stored()
+        if stored is None:
+            stored = self.spark.createDataFrame([], self.schema)
+        else:
+            days = incoming.select(self.day).distinct()
+            stored = stored.join(days, self.day, "left_semi")
+        merged = merge(stored, incoming).select(*self.schema.fieldNames())
+        # The merged days are read from this same folder; checkpointing them in
+        # the shared checkpoint folder first lets the overwrite replace them.
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.day)
+            .parquet(self.path)
+        )
+
+
+class CuratedTable(DayTable):
     """Minute bars curated to the latest fetched version of each (ticker, time).
 
-    Merge rule: update a stored bar only when the incoming ``fetched_at`` is
-    later; insert keys not yet present; exact repeats count once. Merging a
-    batch twice, or batches in another order, gives the same table.
+    Partitioned by the bar's day. Merge rule: update a stored bar only when
+    the incoming ``fetched_at`` is later; insert keys not yet present; exact
+    repeats count once. Merging a batch twice, or batches in another order,
+    gives the same table.
     """
 
     KEYS = ["ticker", "time"]
     VALUES = ["open", "high", "low", "close", "volume"]
 
     def __init__(self, spark: SparkSession, path: str):
+        from pyspark.sql import types as T
+
         from marketlake.schemas import MINUTE_BAR
 
-        super().__init__(spark, path, MINUTE_BAR)
-
-    def merge(self, batch: DataFrame) -> int:
-        """Merge a batch of fetched bars; returns the version written."""
-        current = self.latest_version()
-        stored = self.read(current)
-        incoming = batch.select(*self.schema.fieldNames())
-        merged = merge_by_priority(stored, incoming, self.KEYS, ["fetched_at"], self.VALUES)
-        nxt = 0 if current is None else current + 1
-        self.write(merged, nxt)
-        return nxt
+        schema = T.StructType([*MINUTE_BAR.fields, T.StructField("bar_date", T.DateType())])
+        super().__init__(spark, path, schema, "bar_date")
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge a batch of fetched bars into the table."""
+        incoming = batch.select(*self.schema.fieldNames()[:-1]).withColumn("bar_date", F.to_date("time"))
+
+        def rule(stored: DataFrame, inc: DataFrame) -> DataFrame:
+            keys = [*self.KEYS, "bar_date"]
+            return merge_by_priority(stored, inc, keys, ["fetched_at"], self.VALUES)
+
+        self.upsert(incoming, rule)

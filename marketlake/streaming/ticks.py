@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions import event_instant, instant_to_local, local_minute
 from marketlake.operators.ticks import ohlcv
-from marketlake.sources.versioned import VersionedTable
+from marketlake.sources.versioned import DayTable, VersionedTable
 from marketlake.schemas import TICK
 from pyspark.sql import types as T
 
@@ -160,7 +160,7 @@ LATEST_PRICE = T.StructType(
 
 
 def _latest_before(table: VersionedTable, batch_id: int) -> DataFrame:
-    df = table._all()
+    df = table.versions()
     if df is None or "version" not in df.columns:
         return table.read(None)
     prev = df.filter(F.col("version") < batch_id).select(F.max("version")).first()[0]
@@ -198,10 +198,11 @@ def latest_price_serving(
 RUNNING_VWAP = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
-        T.StructField("trade_date", T.DateType()),
         T.StructField("total_volume", T.LongType()),
         T.StructField("notional", T.DoubleType()),
         T.StructField("trades", T.LongType()),
+        T.StructField("applied_batch", T.LongType()),
+        T.StructField("trade_date", T.DateType()),
     ]
 )
 
@@ -219,11 +220,14 @@ def running_vwap_serving(
     Late ticks count: there is no event-time rule. Copies of a record share
     its arrival time, so deduplication keys on (seq, received_at) with a
     watermark on arrival time, which bounds its state without dropping
-    ticks that traded long ago. Each micro-batch's sums are added to the
-    previous snapshot; snapshot ``n`` depends only on snapshot ``n - 1`` and
-    batch ``n``, so a replay neither loses nor double-counts a tick.
+    ticks that traded long ago.
+
+    The table is partitioned by trade date and each micro-batch rewrites only
+    the dates it touches, adding its sums. Every date partition records the
+    last batch applied to it; a replayed batch finds its id there and adds
+    nothing, so a restart neither loses nor double-counts a tick.
     """
-    table = VersionedTable(spark, table_path, RUNNING_VWAP)
+    table = DayTable(spark, table_path, RUNNING_VWAP, "trade_date")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy("ticker", "trade_date").agg(
@@ -231,11 +235,21 @@ def running_vwap_serving(
             F.sum(F.col("averagePrice") * F.col("volume")).alias("notional"),
             F.count("*").alias("trades"),
         )
-        prev = _latest_before(table, batch_id)
-        merged = prev.unionByName(sums).groupBy("ticker", "trade_date").agg(
-            F.sum("total_volume").alias("total_volume"), F.sum("notional").alias("notional"), F.sum("trades").alias("trades")
-        )
-        table.write(merged, batch_id)
+
+        def rule(stored: DataFrame, inc: DataFrame) -> DataFrame:
+            applied = stored.groupBy("trade_date").agg(F.max("applied_batch").alias("_applied"))
+            fresh = inc.join(applied, "trade_date", "left").filter(
+                F.col("_applied").isNull() | (F.col("_applied") < F.lit(batch_id))
+            )
+            fresh = fresh.drop("_applied").withColumn("applied_batch", F.lit(batch_id).cast("long"))
+            return stored.unionByName(fresh).groupBy("ticker", "trade_date").agg(
+                F.sum("total_volume").alias("total_volume"),
+                F.sum("notional").alias("notional"),
+                F.sum("trades").alias("trades"),
+                F.max("applied_batch").alias("applied_batch"),
+            )
+
+        table.upsert(sums, rule)
 
     counted = ticks.filter(F.col("averagePrice").isNotNull() & F.col("volume").isNotNull())
     deduped = counted.withWatermark("received_at", _interval(dedup_window_seconds)).dropDuplicates(["seq", "received_at"])
@@ -247,7 +261,7 @@ def running_vwap_serving(
 
 def read_running_vwap(spark: SparkSession, table_path: str) -> DataFrame:
     """The current running VWAP per ticker and day from the serving table."""
-    t = VersionedTable(spark, table_path, RUNNING_VWAP).read()
+    t = DayTable(spark, table_path, RUNNING_VWAP, "trade_date").read()
     return t.select(
         "ticker",
         "trade_date",

@@ -281,8 +281,9 @@ def test_curated_table_merge_is_order_free_and_idempotent(spark, sf001, scratch)
     for p in reversed(parts):
         b.merge(p)
     want = rows_of_spark(minute_bars.curated_minute_bars(spark, sf001))
-    assert_same_rows(rows_of_spark(a.read()), want)
-    assert_same_rows(rows_of_spark(b.read()), want)
+    cols = bars.columns
+    assert_same_rows(rows_of_spark(a.read().select(*cols)), want)
+    assert_same_rows(rows_of_spark(b.read().select(*cols)), want)
     con = duck(sf001)
     from marketlake.plans.oracles import oracle
 
