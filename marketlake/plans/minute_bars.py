@@ -100,8 +100,3 @@ def curated_minute_bars(spark: SparkSession, table_dir: str, target: str | None
     table = CuratedTable(spark, target or run_dir(spark, "curated_minute_bars"))
     table.merge(_bars(spark, table_dir))
     return table.read().select("ticker", "time", "open", "high", "low", "close", "volume", "fetched_at")
-
-
-def ticker_summary_from_current(current: DataFrame, types: DataFrame) -> DataFrame:
-    """Summary documents from an already-current bar table (such as a curated one)."""
-    return mb.conform_to_mapping(mb.ticker_summary(current, types))

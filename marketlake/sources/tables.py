@@ -40,15 +40,3 @@ def table_stream_path(table_dir: str, name: str) -> str:
     the table's own entry.
     """
     return f"{table_dir.rstrip('/')}/{{{name}.parquet}}"
-
-
-def read_table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of table ``name`` as a stream.
-
-    New files are picked up in modification order; ``max_files_per_trigger``
-    bounds each micro-batch.
-    """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

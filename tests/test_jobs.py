@@ -264,7 +264,9 @@ def test_republish_packs_curated_bars(spark, sf001, scratch):
         dates = [b["Date"] for b in r.bars]
         assert dates == sorted(dates)
         assert all(d[:7] == r.month.isoformat()[:7] for d in dates)
-    log = spark.read.parquet(f"{scratch}/log")
+    from marketlake.sources.topic import read_published
+
+    log = read_published(spark, f"{scratch}/log", "coin")
     assert log.count() == packed.count()
     v = json.loads(log.first().msg_value.decode())
     assert set(v[0]) == set(BAR_FIELDS)
