@@ -123,6 +123,7 @@ def test_write_by_key_keeps_key_text(spark, scratch):
 
 
 def test_validation_reasons_in_rule_order(spark):
+    # Bar text made up for the test, each row breaking one rule.
     good = ["2023-12-01", "10", "12", "9", "11", "11", "100.0"]
     rows = [
         (*good, "AAA"),
@@ -140,6 +141,7 @@ def test_validation_reasons_in_rule_order(spark):
 
 
 def test_split_responses(spark):
+    # Feed responses made up for the test, including a truncated body.
     rows = [
         (1, "a", None, "u", 200, "[]", None),
         (2, "b", None, "u", 404, None, None),
