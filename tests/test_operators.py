@@ -201,3 +201,12 @@ def test_history_window(spark):
     rows = [(t, dt.datetime(2023, 12, d, 9, 15), 1.0, 1.0, 1.0, 1.0, 1, f) for t in ["A", "B"] for d in (10, 11, 12)]
     out = mb.history_window(_bars(spark, rows), ["A"], "2023-12-11", "2023-12-11")
     assert [(r.ticker, r.time.day) for r in out.collect()] == [("A", 11)]
+
+
+def test_command_line_lists_and_runs(spark, sf0001, scratch, capsys):
+    from marketlake.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "daily_change" in capsys.readouterr().out.split()
+    assert main(["distinct_companies", "--tables", sf0001, "--out", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
