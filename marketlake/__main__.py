@@ -26,9 +26,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in BATCH_JOBS or not args.tables:
         parser.error("give a known job and --tables")
 
-    from pyspark.sql import SparkSession
+    from marketlake.session import build_session
 
-    spark = SparkSession.builder.appName(f"marketlake-{args.job}").getOrCreate()
+    spark = build_session(f"marketlake-{args.job}")
     df = BATCH_JOBS[args.job](spark, args.tables)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -276,6 +276,24 @@ def read_latest_price(spark: SparkSession, table_path: str) -> DataFrame:
     return VersionedTable(spark, table_path, LATEST_PRICE).read()
 
 
+def tick_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = "latest") -> DataFrame:
+    """Ticks from a Kafka topic whose values are JSON tick records, typed by the tick schema.
+
+    Records that do not parse are dropped here; ``received_at`` defaults to
+    the broker time when the record has none.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+        .load()
+    )
+    parsed = raw.select(F.from_json(F.col("value").cast("string"), TICK).alias("t"), F.col("timestamp").alias("_broker_ts"))
+    ticks = parsed.filter(F.col("t").isNotNull()).select("t.*", "_broker_ts")
+    return ticks.withColumn("received_at", F.coalesce("received_at", "_broker_ts")).select(*TICK.fieldNames())
+
+
 def tick_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Ticks landing as Parquet files in ``path``, read as a stream, oldest file first."""
     reader = spark.readStream.schema(TICK)

@@ -254,6 +254,9 @@ def test_publish_coin_feed_side_outputs(spark, sf001, scratch):
     assert keys == {r.coin for r in pub.select("coin").distinct().collect()}
     first = log.first()
     assert isinstance(json.loads(first.msg_value.decode()), list)
+    undated = spark.read.json(f"{out}/metrics").first().undated_elements
+    want = sum(1 for r in pub.collect() for b in (r.bars or []) if b is None or b.Date is None)
+    assert undated == want
 
 
 def test_republish_packs_curated_bars(spark, sf001, scratch):

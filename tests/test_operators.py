@@ -210,3 +210,12 @@ def test_command_line_lists_and_runs(spark, sf0001, scratch, capsys):
     assert "daily_change" in capsys.readouterr().out.split()
     assert main(["distinct_companies", "--tables", sf0001, "--out", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_recommended_conf_sizes_partitions():
+    from marketlake.session import recommended_conf
+
+    assert recommended_conf()["spark.sql.shuffle.partitions"] == "200"
+    big = recommended_conf(100 * 1024**4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2) + 1
+    assert big["spark.sql.adaptive.enabled"] == "true"
