@@ -345,3 +345,17 @@ def test_realtime_index_holds_one_document_per_message(spark, sf001):
     rt = m[m["topic"] == "realtime"]
     want = [(None if (b := _py_bars(v)) is None else tuple(None if x is None else tuple(x.values()) for x in b),) for v in rt["msg_value"]]
     assert_same_rows(rows_of_spark(docs), want)
+
+
+def test_fetch_and_publish_over_file_urls(spark, scratch):
+    os.makedirs(f"{scratch}/feed", exist_ok=True)
+    # Feed bodies made up for the test; the second coin's file is missing.
+    with open(f"{scratch}/feed/Alpha", "w") as fh:
+        fh.write('[{"Name": "Alpha", "Date": "2023-12-01T23:59:59.5", "Close": 1.5}, {"Name": "Alpha"}]')
+    coins = spark.createDataFrame([("Alpha",), ("Beta",)], "name string")
+    pub = messages.fetch_and_publish(spark, coins, f"file://{scratch}/feed/", f"{scratch}/out", tasks=2)
+    rows = pub.collect()
+    assert [(r.coin, [b.Date for b in r.bars]) for r in rows] == [("Alpha", ["2023-12-01", None])]
+    failed = spark.read.parquet(f"{scratch}/out/failed")
+    assert failed.count() == 19 and {r.reason for r in failed.collect()} == {"http_404"}
+    assert spark.read.json(f"{scratch}/out/metrics").first().undated_elements == 1
