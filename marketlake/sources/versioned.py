@@ -1,16 +1,13 @@
-"""Keyed tables maintained by merging batches into Parquet folders.
+"""Keyed tables maintained by merging batches into partitioned Parquet folders.
 
-Two layouts, for plain file systems:
-
-* :class:`VersionedTable`, for small tables (one row per ticker): a folder of
-  ``version=<n>`` snapshots. A merge reads the latest snapshot, combines it
-  with the incoming rows and writes the next; writing a version again (a
-  replayed stream batch) overwrites only that version.
-* :class:`DayTable`, for tables that grow with time (one row per ticker and
-  minute or day): partitioned by day. A merge reads only the days the batch
-  touches (dynamic partition pruning on a semi-join), cuts the lineage with
-  ``checkpoint()`` in the shared checkpoint folder, and overwrites just
-  those day partitions, so its cost follows the batch, not the table.
+A :class:`PartitionedTable` is partitioned by one column: a day for tables
+that grow with time (one row per ticker and minute or day), a hash bucket of
+the key for tables that do not (one row per ticker). A merge reads only the
+partitions the batch touches (partition pruning through a semi-join),
+applies the caller's merge rule, cuts the lineage with ``checkpoint()`` in
+the shared checkpoint folder and overwrites just those partitions, so its
+cost follows the batch, not the table, and the table does not accumulate
+copies of itself.
 
 With a table format that supports ``MERGE INTO`` the same merge rules can
 run as one statement; the rules live in the callers (:class:`CuratedTable`,
@@ -27,40 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-class VersionedTable:
-    """A folder of numbered snapshots of one table."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def versions(self) -> DataFrame | None:
-        """All snapshots with their ``version`` column, or None before the first write."""
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
-    def latest_version(self) -> int | None:
-        df = self.versions()
-        if df is None or "version" not in df.columns:
-            return None
-        return df.select(F.max("version")).first()[0]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The snapshot ``version`` (default: the latest); empty if none was written."""
-        if version is None:
-            version = self.latest_version()
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={version}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write (or rewrite) snapshot ``version``."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/version={version}")
-
-
 def merge_by_priority(
     stored: DataFrame, incoming: DataFrame, keys: list[str], order: list[str], values: list[str]
 ) -> DataFrame:
@@ -77,14 +40,14 @@ def merge_by_priority(
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in [*order, *rest]])
 
 
-class DayTable:
-    """A keyed table partitioned by a day column, upserted a few days at a time."""
+class PartitionedTable:
+    """A keyed table partitioned by one column, upserted a few partitions at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.day = day
+        self.partition = partition
 
     def _stored(self) -> DataFrame | None:
         try:
@@ -98,29 +61,29 @@ class DayTable:
         return stored if stored is not None else self.spark.createDataFrame([], self.schema)
 
     def upsert(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the days ``incoming`` touches with ``merge(stored rows of those days, incoming)``.
+        """Replace the partitions ``incoming`` touches with ``merge(their stored rows, incoming)``.
 
-        ``merge`` must return rows of the table schema for exactly those days.
+        ``merge`` must return rows of the table schema for exactly those partitions.
         """
         stored = self._stored()
         if stored is None:
             stored = self.spark.createDataFrame([], self.schema)
         else:
-            days = incoming.select(self.day).distinct()
-            stored = stored.join(days, self.day, "left_semi")
+            touched = incoming.select(self.partition).distinct()
+            stored = stored.join(touched, self.partition, "left_semi")
         merged = merge(stored, incoming).select(*self.schema.fieldNames())
-        # The merged days are read from this same folder; checkpointing them in
-        # the shared checkpoint folder first lets the overwrite replace them.
+        # The merged partitions are read from this same folder; checkpointing
+        # them in the shared checkpoint folder first lets the overwrite replace them.
         merged = merged.checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.day)
+            .partitionBy(self.partition)
             .parquet(self.path)
         )
 
 
-class CuratedTable(DayTable):
+class CuratedTable(PartitionedTable):
     """Minute bars curated to the latest fetched version of each (ticker, time).
 
     Partitioned by the bar's day. Merge rule: update a stored bar only when

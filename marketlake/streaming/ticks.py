@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.functions import event_instant, instant_to_local, local_minute
 from marketlake.operators.ticks import ohlcv
 from marketlake.schemas import TICK
-from marketlake.sources.versioned import DayTable, VersionedTable
+from marketlake.sources.versioned import PartitionedTable
 
 ALLOWANCE_SECONDS = 600
 
@@ -155,16 +155,12 @@ LATEST_PRICE = T.StructType(
         T.StructField("time", T.StringType()),
         T.StructField("seq", T.LongType()),
         T.StructField("price", T.DoubleType()),
+        T.StructField("ticker_bucket", T.IntegerType()),
     ]
 )
 
-
-def _latest_before(table: VersionedTable, batch_id: int) -> DataFrame:
-    df = table.versions()
-    if df is None or "version" not in df.columns:
-        return table.read(None)
-    prev = df.filter(F.col("version") < batch_id).select(F.max("version")).first()[0]
-    return table.read(prev) if prev is not None else table.spark.createDataFrame([], table.schema)
+# Hash buckets of the latest-price table; a batch rewrites only the buckets of its tickers.
+PRICE_BUCKETS = 64
 
 
 def latest_price_serving(
@@ -173,20 +169,27 @@ def latest_price_serving(
     """Keep a serving table of each ticker's last priced tick in feed order (date, time, seq).
 
     After each micro-batch the batch's per-ticker last tick is merged into
-    the previous snapshot by taking the later one in feed order, so a tick
-    arriving after a later one never replaces it. Snapshot ``n`` is written
-    from snapshot ``n - 1`` and batch ``n`` only, so replaying a batch after a
-    restart rewrites the same snapshot and loses no update.
+    the stored row by taking the later one in feed order, so a tick arriving
+    after a later one never replaces it. The table is partitioned into hash
+    buckets of the ticker and a batch rewrites only the buckets it touches.
+    Taking the later tick is idempotent, so replaying a batch after a
+    restart changes nothing and loses no update.
     """
-    table = VersionedTable(spark, table_path, LATEST_PRICE)
-    order = F.struct("trade_date", "time", "seq", "price")
+    table = PartitionedTable(spark, table_path, LATEST_PRICE, "ticker_bucket")
+
+    def last():
+        return F.max(F.struct("trade_date", "time", "seq", "price")).alias("_l")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        last = batch.groupBy("ticker").agg(F.max(F.struct("trade_date", "time", "seq", F.col("averagePrice").alias("price"))).alias("_l"))
-        last = last.select("ticker", "_l.*")
-        prev = _latest_before(table, batch_id)
-        merged = prev.unionByName(last).groupBy("ticker").agg(F.max(order).alias("_l")).select("ticker", "_l.*")
-        table.write(merged, batch_id)
+        latest = batch.select("ticker", "trade_date", "time", "seq", F.col("averagePrice").alias("price"))
+        bucket = F.pmod(F.xxhash64("ticker"), F.lit(PRICE_BUCKETS)).cast("int")
+        latest = latest.groupBy("ticker").agg(last()).select("ticker", "_l.*").withColumn("ticker_bucket", bucket)
+
+        def rule(stored: DataFrame, inc: DataFrame) -> DataFrame:
+            merged = stored.unionByName(inc).groupBy("ticker", "ticker_bucket").agg(last())
+            return merged.select("ticker", "_l.*", "ticker_bucket")
+
+        table.upsert(latest, rule)
 
     priced = ticks.filter(F.col("averagePrice").isNotNull())
     w = priced.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -227,7 +230,7 @@ def running_vwap_serving(
     last batch applied to it; a replayed batch finds its id there and adds
     nothing, so a restart neither loses nor double-counts a tick.
     """
-    table = DayTable(spark, table_path, RUNNING_VWAP, "trade_date")
+    table = PartitionedTable(spark, table_path, RUNNING_VWAP, "trade_date")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy("ticker", "trade_date").agg(
@@ -261,7 +264,7 @@ def running_vwap_serving(
 
 def read_running_vwap(spark: SparkSession, table_path: str) -> DataFrame:
     """The current running VWAP per ticker and day from the serving table."""
-    t = DayTable(spark, table_path, RUNNING_VWAP, "trade_date").read()
+    t = PartitionedTable(spark, table_path, RUNNING_VWAP, "trade_date").read()
     return t.select(
         "ticker",
         "trade_date",
@@ -273,7 +276,8 @@ def read_running_vwap(spark: SparkSession, table_path: str) -> DataFrame:
 
 def read_latest_price(spark: SparkSession, table_path: str) -> DataFrame:
     """The current latest price per ticker from the serving table."""
-    return VersionedTable(spark, table_path, LATEST_PRICE).read()
+    t = PartitionedTable(spark, table_path, LATEST_PRICE, "ticker_bucket").read()
+    return t.select("ticker", "trade_date", "time", "seq", "price")
 
 
 def tick_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = "latest") -> DataFrame:
