@@ -184,11 +184,15 @@ def reconcile_with_ticks(current: DataFrame, tick_minutes: DataFrame) -> DataFra
 
 
 def history_window(bars: DataFrame, symbols: list[str] | None, start, end) -> DataFrame:
-    """Bars of the given symbols (all when None) whose date of ``time`` lies in [start, end]."""
-    d = F.to_date("time")
+    """Bars of the given symbols (all when None) whose date of ``time`` lies in [start, end].
+
+    Written as a range on ``time`` itself (start of ``start`` up to, not
+    including, the day after ``end``), so the filter reaches the Parquet scan.
+    """
     lo = start if not isinstance(start, str) else F.lit(start).cast("date")
     hi = end if not isinstance(end, str) else F.lit(end).cast("date")
-    out = bars.filter((d >= lo) & (d <= hi))
+    t = F.col("time")
+    out = bars.filter((t >= lo.cast("timestamp_ntz")) & (t < F.date_add(hi, 1).cast("timestamp_ntz")))
     if symbols is not None:
         out = out.filter(F.col("ticker").isin(list(symbols)))
     return out
