@@ -67,14 +67,14 @@ class PartitionedTable:
         """
         stored = self._stored()
         if stored is None:
-            stored = self.spark.createDataFrame([], self.schema)
+            merged = merge(self.spark.createDataFrame([], self.schema), incoming).select(*self.schema.fieldNames())
         else:
             touched = incoming.select(self.partition).distinct()
             stored = stored.join(touched, self.partition, "left_semi")
-        merged = merge(stored, incoming).select(*self.schema.fieldNames())
-        # The merged partitions are read from this same folder; checkpointing
-        # them in the shared checkpoint folder first lets the overwrite replace them.
-        merged = merged.checkpoint(eager=True)
+            merged = merge(stored, incoming).select(*self.schema.fieldNames())
+            # The merged partitions are read from this same folder; checkpointing
+            # them in the shared checkpoint folder first lets the overwrite replace them.
+            merged = merged.checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
