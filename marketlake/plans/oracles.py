@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, in DuckDB's dialect, over views named like the tables.
+"""Expected-result SQL for the batch jobs, in DuckDB's dialect, over views named like the tables.
 
 Each job with a result that plain SQL can state has a file ``sql/<job>.sql``
 beside the job code. Shared subqueries live in ``sql/_<name>.sql`` and are
@@ -27,10 +27,10 @@ def _expand(text: str, depth: int = 0) -> str:
 
 
 def oracle(name: str) -> str:
-    """The reference SQL of job ``name``, with shared subqueries spliced in."""
+    """The expected-result SQL of job ``name``, with shared subqueries spliced in."""
     return _expand((SQL_DIR / f"{name}.sql").read_text()).strip().rstrip(";")
 
 
 def oracle_queries() -> dict[str, str]:
-    """Reference SQL of every job that has one, by job name."""
+    """Expected-result SQL of every job that has one, by job name."""
     return {p.stem: oracle(p.stem) for p in sorted(SQL_DIR.glob("[!_]*.sql"))}

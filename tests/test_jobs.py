@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force versions over the test tables."""
+"""Jobs without expected-result SQL, checked against brute-force versions over the test tables."""
 
 from __future__ import annotations
 
