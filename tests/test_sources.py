@@ -54,3 +54,12 @@ def test_record_log_round_trip(spark, scratch):
     back = read_published(spark, f"{scratch}/log", "coin")
     assert sorted((r.msg_key.decode(), r.msg_value.decode()) for r in back.collect()) == [("Alpha", "[]"), ("Beta", "[1]")]
     assert set(TOPIC_RECORD.fieldNames()) - {"msg_offset"} <= set(back.columns)
+
+
+def test_run_dirs_live_under_the_checkpoint_folder(spark):
+    from marketlake.workspace import run_dir, shared_dir
+
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared_dir(spark) == base.rstrip("/")
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(shared_dir(spark) + "/job-")
