@@ -359,3 +359,44 @@ def test_fetch_and_publish_over_file_urls(spark, scratch):
     failed = spark.read.parquet(f"{scratch}/out/failed")
     assert failed.count() == 19 and {r.reason for r in failed.collect()} == {"http_404"}
     assert spark.read.json(f"{scratch}/out/metrics").first().undated_elements == 1
+
+
+def test_ingest_restart_adds_no_rows(spark, sf001, scratch):
+    from marketlake.sources.tables import table_stream_path
+    from marketlake.sources.topic import read_topic
+
+    def run():
+        records = read_topic(spark, "coin", log_path=table_stream_path(sf001, "topic_messages"))
+        topics.ingest_bars(records, f"{scratch}/bars", f"{scratch}/ck", trigger_once=True).awaitTermination()
+
+    run()
+    first = spark.read.json(f"{scratch}/bars").count()
+    run()
+    assert spark.read.json(f"{scratch}/bars").count() == first > 0
+
+
+def test_first_tick_stream_drops_a_key_repeated_in_a_later_batch(spark, scratch):
+    import datetime as dt
+
+    from marketlake import schemas
+    from marketlake.streaming import ticks as st
+
+    day = dt.date(2023, 12, 1)
+
+    def tick(seq, ticker, time, received):
+        return (seq, ticker, day, time, "Buy Up", "SHEEP", 100, 1.0, 1, 0.0, received)
+
+    r0 = dt.datetime(2023, 12, 1, 3, 0, 30, tzinfo=dt.timezone.utc)
+    batches = [
+        [tick(1, "AAA", "10:00:10", r0), tick(2, "BBB", "10:00:20", r0)],
+        [tick(3, "AAA", "10:00:40", r0 + dt.timedelta(seconds=30)), tick(4, "AAA", "10:01:05", r0 + dt.timedelta(seconds=40))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.TICK).coalesce(1).write.parquet(f"{scratch}/in/b={i}")
+    q = st.write_stream(st.first_per_minute_stream(st.tick_file_stream(spark, f"{scratch}/in")), f"{scratch}/out", f"{scratch}/ck")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = sorted((r.ticker, r.minute_ts.minute, r.seq) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("AAA", 0, 1), ("AAA", 1, 4), ("BBB", 0, 2)]
