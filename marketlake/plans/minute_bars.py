@@ -10,7 +10,7 @@ from marketlake.operators import ticks as tk
 from marketlake.operators.instruments import company_types
 from marketlake.sources.index import IndexConnection, read_index, write_index
 from marketlake.sources.tables import read_table
-from marketlake.sources.versioned import CuratedTable
+from marketlake.sources.upserts import CuratedTable
 from marketlake.workspace import run_dir
 
 SUMMARY_SCHEMA = (

@@ -1 +1 @@
-"""Readers and writers: tables, JSON files, topics, search indexes, the HTTP feed and versioned tables."""
+"""Readers and writers: tables, JSON files, topics, search indexes, the HTTP feed and tables upserted by partition."""

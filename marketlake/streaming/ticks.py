@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.functions import event_instant, instant_to_local, local_minute
 from marketlake.operators.ticks import ohlcv
 from marketlake.schemas import TICK
-from marketlake.sources.versioned import PartitionedTable
+from marketlake.sources.upserts import PartitionedTable
 
 ALLOWANCE_SECONDS = 600
 

@@ -16,7 +16,7 @@ from marketlake.operators import equity as eq
 from marketlake.plans import equity, messages, minute_bars, ticks
 from marketlake.sources.feed import fetch_feed
 from marketlake.sources.tables import read_table
-from marketlake.sources.versioned import CuratedTable
+from marketlake.sources.upserts import CuratedTable
 from marketlake.streaming import topics
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
