@@ -400,3 +400,13 @@ def test_first_tick_stream_drops_a_key_repeated_in_a_later_batch(spark, scratch)
         q.stop()
     got = sorted((r.ticker, r.minute_ts.minute, r.seq) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("AAA", 0, 1), ("AAA", 1, 4), ("BBB", 0, 2)]
+
+
+def test_launch_live_jobs_raises_when_a_job_fails(spark, sf001, scratch):
+    import shutil
+
+    tables = f"{scratch}/tables"
+    os.makedirs(tables)
+    shutil.copy(f"{sf001}/topic_messages.parquet", f"{tables}/topic_messages.parquet")
+    with pytest.raises(Exception, match="(?i)path|not exist|equity_bars_raw"):
+        topics.launch_live_jobs(spark, tables)
