@@ -123,6 +123,16 @@ def bursts_stream(ticks: DataFrame, gap_seconds: int = 300, allowance_seconds: i
     )
 
 
+def dedup_stream(sdf: DataFrame, keys: list[str], event_time: str, delay: str) -> DataFrame:
+    """Keep the first arrival per key, with state bounded by a watermark on ``event_time``.
+
+    ``event_time`` joins the deduplication key, so a key's state is dropped
+    once the watermark passes it and any later arrival of that key is late
+    and dropped too: a key is never emitted twice.
+    """
+    return sdf.withWatermark(event_time, delay).dropDuplicates([*keys, event_time])
+
+
 def first_per_minute_stream(ticks: DataFrame, allowance_seconds: int = ALLOWANCE_SECONDS) -> DataFrame:
     """The first-arriving tick per ticker and exchange minute, with bounded state.
 
@@ -137,8 +147,7 @@ def first_per_minute_stream(ticks: DataFrame, allowance_seconds: int = ALLOWANCE
     minute_us = F.lit(60_000_000)
     minute_end = F.timestamp_micros(F.floor(F.unix_micros("event_time") / minute_us) * minute_us + minute_us)
     t = t.withColumn("_minute_end", minute_end).withColumn("minute_ts", local_minute("trade_date", "time"))
-    t = t.withWatermark("_minute_end", _interval(allowance_seconds))
-    deduped = t.dropDuplicates(["ticker", "_minute_end"])
+    deduped = dedup_stream(t, ["ticker"], "_minute_end", _interval(allowance_seconds))
     # After the keyed deduplication (seq is not a key), so it stays above the watermark.
     return deduped.filter(F.col("seq").isNotNull()).select("ticker", "minute_ts", "seq")
 
