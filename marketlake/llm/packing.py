@@ -36,15 +36,16 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 @cache
 def tokenizer(path: str):
-    """The tokenizer, the ids that can end a sentence, and the ids of words met so far."""
+    """The tokenizer, which ids can end a sentence, which begin with a space, and the ids of words met so far."""
     from tokenizers import Tokenizer
 
     found = Tokenizer.from_file(path)
     ends = np.zeros(found.get_vocab_size() + 1, dtype=bool)
+    opens = ends.copy()
     for token, i in found.get_vocab().items():
         text = found.decode([i]) or token
-        ends[i] = text[-1] in ".!?\n"
-    return found, ends, {}
+        ends[i], opens[i] = text[-1] in ".!?\n", text[0] == " "
+    return found, ends, opens, {}
 
 
 def token_ids(text: str, path: str) -> np.ndarray:
@@ -53,36 +54,35 @@ def token_ids(text: str, path: str) -> np.ndarray:
     A byte-level tokenizer never joins what stands on both sides of a single space between two
     words, so each word is looked up with its space, and only unknown ones are tokenised.
     """
-    found, _, known = tokenizer(path)
+    found, _, opens, known = tokenizer(path)
     if WIDE_SPACE.search(text):
         return np.array(found.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
     if len(known) > 1_000_000:
         known.clear()
     first, *others = text.split(" ")
     words = [first, *[" " + w for w in others]]
-    for w in set(words).difference(known):
-        known[w] = b"".join([_piece_ids(p, found, known) for p in _pieces(w)])
+    fresh = {w: _pieces(w) for w in set(words).difference(known)}
+    missing = {p for pieces in fresh.values() for p in pieces}.difference(known)
+    together = [p for p in missing if p[:1] == " " and not p[1:2].isspace() and len(p) > 1]
+    ids = np.array(found.encode("".join(together), add_special_tokens=False).ids, dtype=np.uint32)
+    cuts = [*np.flatnonzero(opens[ids]).tolist(), len(ids)]
+    known.update((p, ids[a:z].tobytes()) for p, a, z in zip(together, cuts, cuts[1:], strict=False))
+    for p in missing.difference(together):
+        known[p] = np.array(found.encode(p, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
+    for w, pieces in fresh.items():
+        known[w] = b"".join([known[p] for p in pieces])
     return np.frombuffer(b"".join([known[w] for w in words]), dtype=np.uint32)
 
 
-def _pieces(word: str) -> Iterator[str]:
+def _pieces(word: str) -> list[str]:
     """Parts of a word that the tokenizer keeps apart: lines, and letters from the marks that end them."""
-    for i, line in enumerate(SINGLE_NEWLINE.split(word)):
+    out = []
+    for i, line in enumerate(SINGLE_NEWLINE.split(word) if "\n" in word else [word]):
         if i:
-            yield "\n"
+            out.append("\n")
         body = line.rstrip(".,;:!?")
-        if body[-1:].isalpha() and body != line:
-            yield body
-            yield line[len(body) :]
-        else:
-            yield line
-
-
-def _piece_ids(piece: str, found, known: dict[str, bytes]) -> bytes:
-    ids = known.get(piece)
-    if ids is None:
-        ids = known[piece] = np.array(found.encode(piece, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
-    return ids
+        out += [body, line[len(body) :]] if body[-1:].isalpha() and body != line else [line]
+    return out
 
 
 def choose_ends(ends: np.ndarray, penalty: np.ndarray, longest: int = 2048) -> list[int]:
@@ -148,7 +148,7 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = 2048) -> DataFrame
     """
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, sentence_ends, _ = tokenizer(tokenizer_path)
+        sentence_ends = tokenizer(tokenizer_path)[1]
         sequence = TaskContext.get().partitionId() << 32
         waiting: list[tuple[int | None, int, int, np.ndarray]] = []  # id, start, tokens of the document, ids
 
