@@ -9,11 +9,15 @@ starting over after the last one.
 
 from __future__ import annotations
 
+import re
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import documents, land
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BLOCK_WORDS = 64
 LEAST_BLOCKS = 64
 BINS = 4096
@@ -23,7 +27,15 @@ STRETCH = 65_536
 
 def word_count(text: Column) -> Column:
     """Number of words, which white space of the ASCII range separates; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD.pattern)), F.lit(0)).cast("long")
+
+
+def _first_words(text: str | None, words: int) -> str | None:
+    """The beginning of a text, up to the end of its word number ``words``."""
+    if text is None:
+        return None
+    last = next(islice(WORD.finditer(text), words - 1, None))
+    return text[: last.end()]
 
 
 def van_der_corput(number: Column) -> Column:
@@ -150,8 +162,9 @@ def take_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats
     taken = mix_sources(docs, weights, most_repeats).groupBy("mark").agg(F.max(F.struct("taken", "copies", "size")).alias("mix"))
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), mark.alias("mark"))
     joined = packed.join(taken, "mark").select("doc", "mix.size", F.explode("mix.copies").alias("words")).where("words > 0")
-    text = F.expr(r"regexp_extract(doc.text, concat('\\A(?:[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+){', words, '}'), 0)")
-    cut = F.when(F.col("words") < F.col("size"), text).otherwise(F.col("doc.text"))
+    part = F.col("words") < F.col("size")
+    first_words = F.udf(_first_words, "string", useArrow=True)
+    cut = F.when(part, first_words(F.when(part, F.col("doc.text")), "words")).otherwise(F.col("doc.text"))
     return joined.select(*[cut.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
