@@ -68,9 +68,9 @@ def parse_bars(c, schema=COIN_BARS) -> Column:
 
     Malformed text, JSON null and arrays of non-objects give NULL; a bare
     object gives a one-element array; unknown keys are ignored and a quoted
-    number in a numeric field is NULL.
+    number in a numeric field is NULL. Single quotes and ``NaN`` are not JSON.
     """
-    return F.from_json(_col(c), schema)
+    return F.from_json(_col(c), schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def feed_day(c) -> Column:
@@ -104,8 +104,8 @@ def encode_utf8(c) -> Column:
 
 
 def feed_url(base: str, name, slice_=None) -> Column:
-    """Request URL of a coin's history, or of one numbered slice of it."""
-    url = F.concat(F.lit(base), _col(name))
+    """Request URL of a coin's history, or of one numbered slice of it; the name is percent-encoded."""
+    url = F.concat(F.lit(base), F.replace(F.url_encode(_col(name)), F.lit("+"), F.lit("%20")))
     if slice_ is None:
         return url
     s = _col(slice_)

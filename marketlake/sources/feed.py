@@ -12,6 +12,7 @@ readable file is reported as status 200 and a missing one as 404.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -47,8 +48,8 @@ def _get(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
         if url.startswith("file:"):
             return 404, None, str(e.reason)
         return None, None, str(e.reason)
-    except (OSError, ValueError) as e:
-        return None, None, str(e)
+    except (OSError, ValueError, http.client.HTTPException) as e:
+        return None, None, str(e) or type(e).__name__
 
 
 def _fetcher(timeout: float):

@@ -52,7 +52,9 @@ class PartitionedTable:
     def _stored(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def read(self) -> DataFrame:
@@ -76,7 +78,8 @@ class PartitionedTable:
             # them in the shared checkpoint folder first lets the overwrite replace them.
             merged = merged.checkpoint(eager=True)
         (
-            merged.write.mode("overwrite")
+            merged.hint("rebalance", self.partition)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition)
             .parquet(self.path)

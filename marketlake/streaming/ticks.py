@@ -48,9 +48,12 @@ def with_event_time(ticks: DataFrame) -> DataFrame:
 
 
 def on_time(ticks: DataFrame, allowance_seconds: int = ALLOWANCE_SECONDS) -> DataFrame:
-    """Ticks that arrived within the allowance, once each (copies share seq and event time)."""
+    """Ticks that arrived within the allowance, once each (copies share seq and event time).
+
+    The watermark lags one second more, since a tick exactly at it counts as late.
+    """
     t = with_event_time(ticks).filter(F.col("delay_us") <= F.lit(allowance_seconds * 1_000_000))
-    return t.withWatermark("event_time", _interval(allowance_seconds)).dropDuplicates(["seq", "event_time"])
+    return t.withWatermark("event_time", _interval(allowance_seconds + 1)).dropDuplicates(["seq", "event_time"])
 
 
 def _ticks_only(agg: DataFrame) -> DataFrame:
@@ -140,14 +143,15 @@ def first_per_minute_stream(ticks: DataFrame, allowance_seconds: int = ALLOWANCE
     it is part of the deduplication key, so the state of a minute is dropped
     once the watermark passes its end, and any later tick of that minute is
     late and dropped with it: no key is ever emitted twice. A tick that
-    arrives within the allowance of its own event time is never late, since
-    its minute ends after its event time.
+    arrives within the allowance of its own event time is never late: the
+    watermark lags by the allowance and one minute, so it stays before the end
+    of that tick's minute.
     """
     t = with_event_time(ticks)
     minute_us = F.lit(60_000_000)
     minute_end = F.timestamp_micros(F.floor(F.unix_micros("event_time") / minute_us) * minute_us + minute_us)
     t = t.withColumn("_minute_end", minute_end).withColumn("minute_ts", local_minute("trade_date", "time"))
-    deduped = dedup_stream(t, ["ticker"], "_minute_end", _interval(allowance_seconds))
+    deduped = dedup_stream(t, ["ticker"], "_minute_end", _interval(allowance_seconds + 60))
     # After the keyed deduplication (seq is not a key), so it stays above the watermark.
     return deduped.filter(F.col("seq").isNotNull()).select("ticker", "minute_ts", "seq")
 
