@@ -62,6 +62,11 @@ class PartitionedTable:
         stored = self._stored()
         return stored if stored is not None else self.spark.createDataFrame([], self.schema)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their partitions, leaving the stored ones as they are."""
+        named = rows.select(*self.schema.fieldNames())
+        named.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
+
     def upsert(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions ``incoming`` touches with ``merge(their stored rows, incoming)``.
 

@@ -217,59 +217,48 @@ RUNNING_VWAP = T.StructType(
         T.StructField("total_volume", T.LongType()),
         T.StructField("notional", T.DoubleType()),
         T.StructField("trades", T.LongType()),
-        T.StructField("applied_batch", T.LongType()),
         T.StructField("trade_date", T.DateType()),
     ]
 )
 
 
+COUNTED_TICK = T.StructType([f for f in TICK.fields if f.name in ("seq", "ticker", "trade_date", "volume", "averagePrice")])
+
+
 def running_vwap_serving(
-    spark: SparkSession,
-    ticks: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    trigger_once: bool = False,
-    dedup_window_seconds: int = ALLOWANCE_SECONDS,
+    spark: SparkSession, ticks: DataFrame, table_path: str, checkpoint: str, trigger_once: bool = False
 ) -> StreamingQuery:
     """Keep a serving table of running volume, notional and trades per ticker and day.
 
-    Late ticks count: there is no event-time rule. Copies of a record share
-    its arrival time, so deduplication keys on (seq, received_at) with a
-    watermark on arrival time, which bounds its state without dropping
-    ticks that traded long ago.
-
-    The table is partitioned by trade date and each micro-batch rewrites only
-    the dates it touches, adding its sums. Every date partition records the
-    last batch applied to it; a replayed batch finds its id there and adds
-    nothing, so a restart neither loses nor double-counts a tick.
+    Every tick counts once, however late or out of order it or a copy of it arrives. Beside the
+    totals, the ticks counted so far are stored by trade date. A micro-batch appends those of its
+    ticks whose ``seq`` isn't stored yet, then sums the stored ticks of its dates anew. Both steps
+    depend on stored rows alone, so a replayed batch, or a new checkpoint over the same table,
+    changes nothing. The cost of a batch follows the trade dates in it.
     """
-    table = PartitionedTable(spark, table_path, RUNNING_VWAP, "trade_date")
+    totals = PartitionedTable(spark, f"{table_path}/totals", RUNNING_VWAP, "trade_date")
+    counted = PartitionedTable(spark, f"{table_path}/ticks", COUNTED_TICK, "trade_date")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("ticker", "trade_date").agg(
-            F.sum("volume").alias("total_volume"),
-            F.sum(F.col("averagePrice") * F.col("volume")).alias("notional"),
-            F.count("*").alias("trades"),
-        )
-
-        def rule(stored: DataFrame, inc: DataFrame) -> DataFrame:
-            applied = stored.groupBy("trade_date").agg(F.max("applied_batch").alias("_applied"))
-            fresh = inc.join(applied, "trade_date", "left").filter(
-                F.col("_applied").isNull() | (F.col("_applied") < F.lit(batch_id))
-            )
-            fresh = fresh.drop("_applied").withColumn("applied_batch", F.lit(batch_id).cast("long"))
-            return stored.unionByName(fresh).groupBy("ticker", "trade_date").agg(
-                F.sum("total_volume").alias("total_volume"),
-                F.sum("notional").alias("notional"),
-                F.sum("trades").alias("trades"),
-                F.max("applied_batch").alias("applied_batch"),
-            )
-
-        table.upsert(sums, rule)
-
-    counted = ticks.filter(F.col("averagePrice").isNotNull() & F.col("volume").isNotNull())
-    deduped = counted.withWatermark("received_at", _interval(dedup_window_seconds)).dropDuplicates(["seq", "received_at"])
-    w = deduped.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+        batch = batch.persist()
+        try:
+            days = batch.select("trade_date").distinct()
+            known = counted.read().join(days, "trade_date", "left_semi").select("trade_date", "seq")
+            counted.append(batch.dropDuplicates(["trade_date", "seq"]).join(known, ["trade_date", "seq"], "left_anti"))
+
+            def rule(_: DataFrame, touched: DataFrame) -> DataFrame:
+                return counted.read().join(touched, "trade_date", "left_semi").groupBy("ticker", "trade_date").agg(
+                    F.sum("volume").alias("total_volume"),
+                    F.sum(F.col("averagePrice") * F.col("volume")).alias("notional"),
+                    F.count("*").alias("trades"),
+                )
+
+            totals.upsert(days, rule)
+        finally:
+            batch.unpersist()
+
+    usable = ticks.filter(F.col("averagePrice").isNotNull() & F.col("volume").isNotNull())
+    w = usable.select(*COUNTED_TICK.fieldNames()).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     if trigger_once:
         w = w.trigger(availableNow=True)
     return w.start()
@@ -277,7 +266,7 @@ def running_vwap_serving(
 
 def read_running_vwap(spark: SparkSession, table_path: str) -> DataFrame:
     """The current running VWAP per ticker and day from the serving table."""
-    t = PartitionedTable(spark, table_path, RUNNING_VWAP, "trade_date").read()
+    t = PartitionedTable(spark, f"{table_path}/totals", RUNNING_VWAP, "trade_date").read()
     return t.select(
         "ticker",
         "trade_date",
