@@ -63,14 +63,49 @@ def decode_utf8(c) -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
+# Single quotes and NaN are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(c) -> Column:
+    """Whether text is one JSON value and nothing else; NULL for NULL.
+
+    The JSON reader stops after the first value, so the text is read as the first of two
+    array elements: anything left over after it spoils the array.
+    """
+    c = _col(c)
+    pair = F.from_json(F.concat(F.lit("["), c, F.lit(', "end of text"]')), "array<string>", STRICT_JSON)
+    whole = (F.size(pair) == 2) & (F.try_element_at(pair, F.lit(2)) == "end of text")
+    return F.when(c.isNotNull(), F.coalesce(whole, F.lit(False)))
+
+
+def json_starts_with(c, first: str) -> Column:
+    """Whether the first character of JSON text is ``first``, which tells the kind of its value."""
+    return F.ltrim(_col(c), F.lit(" \t\r\n")).startswith(first)
+
+
+def json_elements(c) -> Column:
+    """The elements of a JSON array, each as text (null as NULL); NULL for any other value."""
+    return F.from_json(_col(c), "array<string>", STRICT_JSON)
+
+
+def may_be_bar(element: Column) -> Column:
+    """Whether an array element is an object or null, given its text."""
+    return element.isNull() | element.startswith("{")
+
+
 def parse_bars(c, schema=COIN_BARS) -> Column:
     """JSON text to an array of bar structs.
 
-    Malformed text, JSON null and arrays of non-objects give NULL; a bare
-    object gives a one-element array; unknown keys are ignored and a quoted
-    number in a numeric field is NULL. Single quotes and ``NaN`` are not JSON.
+    Malformed text, JSON null and arrays without objects or nulls give NULL; a
+    bare object gives a one-element array. Elements of other kinds and unknown
+    keys are left out, and a quoted number in a numeric field is NULL.
     """
-    return F.from_json(_col(c), schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    c = _col(c)
+    bars = F.transform(
+        F.filter(json_elements(c), may_be_bar), lambda e: F.from_json(e, schema.elementType, STRICT_JSON)
+    )
+    return F.when(is_json(c), F.coalesce(F.from_json(c, schema, STRICT_JSON), F.when(F.size(bars) > 0, bars)))
 
 
 def feed_day(c) -> Column:

@@ -39,6 +39,8 @@ BATCH_JOBS = {
     "late_ticks": ticks.late_ticks,
     "duplicate_ticks": ticks.duplicate_ticks,
     "minute_ticks": ticks.minute_ticks,
+    "curated_ticks": ticks.curated_ticks,
+    "trade_markouts": ticks.trade_markouts,
     "total_volume_per_ticker": minute_bars.total_volume_per_ticker,
     "ticker_summary": minute_bars.ticker_summary,
     "weekly_ticker_summary": minute_bars.weekly_ticker_summary,
@@ -50,6 +52,7 @@ BATCH_JOBS = {
     "curated_minute_bars": minute_bars.curated_minute_bars,
     "curated_coin_bars": messages.curated_coin_bars,
     "coin_daily_change": messages.coin_daily_change,
+    "coin_feed_gaps": messages.coin_feed_gaps,
     "coin_return_correlation": messages.coin_return_correlation,
     "republish_coin_history": messages.republish_coin_history,
     "message_first_date": messages.message_first_date,
@@ -62,4 +65,5 @@ BATCH_JOBS = {
     "archive_topic_records": topics.archive_topic_records,
     "index_realtime_messages": topics.index_realtime_messages,
     "launch_live_jobs": topics.launch_live_jobs,
+    "resume_live_jobs": topics.resume_live_jobs,
 }

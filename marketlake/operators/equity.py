@@ -38,6 +38,14 @@ def type_bars(raw: DataFrame) -> DataFrame:
     return raw.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in TYPED_COLUMNS], *others)
 
 
+def conform_bar_fields(delivered: DataFrame) -> DataFrame:
+    """Text bars from records with the source's field names, such as ``Adj Close``; absent fields are NULL."""
+    named = {c.lower().replace(" ", "_"): c for c in delivered.columns}
+    return delivered.select(
+        *[(F.col(f"`{named[c]}`") if c in named else F.lit(None)).cast("string").alias(c) for c in TYPED_COLUMNS]
+    )
+
+
 def on_date(df: DataFrame, day: str) -> DataFrame:
     """Bars of one trading day; NULL dates never match."""
     return df.filter(F.col("date") == F.lit(day).cast("date"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions import event_instant, local_minute, normalise_time_of_day, session_minute
+from marketlake.functions import event_instant, local_minute, normalise_time_of_day, seconds_of_day, session_minute
 
 TICK_COLUMNS = [
     "seq",
@@ -255,3 +255,39 @@ def minute_ticks(ticks: DataFrame) -> DataFrame:
     agg = t.groupBy("ticker", "trade_date", "total_minutes").agg(F.max(F.struct(*carried)).alias("_t"))
     out = agg.select("ticker", "trade_date", "total_minutes", *[F.col(f"_t.{c}").alias(c) for c in carried])
     return out.withColumn("time", normalise_time_of_day("time")).select(*MINUTE_TICK_COLUMNS)
+
+
+def curate_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Every distinct tick with ``instrument_id`` and ``listed``, the ticker of its instrument; both NULL if unlisted.
+
+    Tickers match without surrounding spaces and in any case of A to Z. If several instruments match, the one
+    with the smallest id does.
+    """
+
+    def plain(c: str) -> Column:
+        return F.translate(F.trim(c), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+    known = instruments.filter(F.col("instrument_id").isNotNull()).groupBy(plain("ticker").alias("_ticker")).agg(
+        F.min(F.struct("instrument_id", F.col("ticker").alias("listed"))).alias("_i")
+    )
+    return ticks.distinct().withColumn("_ticker", plain("ticker")).join(known, "_ticker", "left").drop("_ticker").select("*", "_i.*").drop("_i")
+
+
+def trade_markouts(ticks: DataFrame, horizon_seconds: int = 300, stretch_seconds: int = 1800) -> DataFrame:
+    """Mean price move, in percent, in the time after buy- and sell-initiated trades.
+
+    Each ticker's day is cut into stretches, so that a busy ticker spreads over many tasks. The ticks of the
+    horizon after a stretch are copied into it; they give later prices but aren't counted there.
+    """
+    price = F.col("averagePrice")
+    usable = ticks.select("seq", "ticker", "trade_date", "time", "orderType", "investorType", "averagePrice").distinct()
+    usable = usable.filter((price > 0) & (price < float("inf"))).withColumn("at", seconds_of_day("time"))
+    own = F.floor(F.col("at") / stretch_seconds)
+    first = F.greatest(F.floor((F.col("at") - horizon_seconds) / stretch_seconds), F.lit(0))
+    rows = usable.withColumn("own", own).withColumn("stretch", F.explode(F.sequence(first, own)))
+    ahead = Window.partitionBy("ticker", "trade_date", "stretch").orderBy("at").rangeBetween(Window.unboundedPreceding, horizon_seconds)
+    later = F.max(F.struct("at", "seq", "averagePrice")).over(ahead)["averagePrice"]
+    moves = rows.withColumn("move", (later - price) / price * 100).filter(
+        (F.col("own") == F.col("stretch")) & F.col("orderType").isin("Buy Up", "Sell Down")
+    )
+    return moves.groupBy("trade_date", "investorType", "orderType").agg(F.count("*").alias("trades"), F.avg("move").alias("avg_move"))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake import schemas
 from marketlake.operators import equity as eq
 from marketlake.operators.instruments import company_types
-from marketlake.sources.files import read_by_key, write_by_key
+from marketlake.sources.files import read_by_key, read_json_inferred, read_json_typed, write_by_key
 from marketlake.sources.index import IndexConnection, read_index, write_index
 from marketlake.sources.tables import read_table
 from marketlake.workspace import run_dir
@@ -31,6 +32,21 @@ def typed_bars(spark: SparkSession, table_dir: str) -> DataFrame:
     return eq.type_bars(raw_bars(spark, table_dir))
 
 
+# Field names of the JSON files in which daily bars are delivered.
+DELIVERED_FIELDS = ["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume", "company"]
+
+
+def load_bar_files(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Typed bars from JSON files that hold an array of records each, every record kept.
+
+    Field types are given, or inferred from the files with ``infer``; the rows are the same.
+    """
+    if infer:
+        return eq.type_bars(eq.conform_bar_fields(read_json_inferred(spark, path, as_text=True)))
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in DELIVERED_FIELDS])
+    return eq.type_bars(eq.conform_bar_fields(read_json_typed(spark, path, schema)))
+
+
 def _default_index(spark: SparkSession, conn: IndexConnection | None) -> IndexConnection:
     return conn or IndexConnection(format="json", base_path=run_dir(spark, "index"))
 

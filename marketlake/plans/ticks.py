@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlake.functions import event_instant
 from marketlake.operators import ticks as tk
+from marketlake.schemas import TICK
 from marketlake.sources.files import export_json
 from marketlake.sources.tables import read_table
 from marketlake.workspace import run_dir
@@ -96,3 +99,27 @@ def minute_ticks(spark: SparkSession, table_dir: str, target: str | None = None)
     out = tk.minute_ticks(_ticks(spark, table_dir))
     export_json(out, target)
     return spark.read.schema(out.schema).json(target)
+
+
+def trade_markouts(spark: SparkSession, table_dir: str, horizon_seconds: int = 300) -> DataFrame:
+    """How far prices move after buy- and sell-initiated trades, per day and investor type."""
+    return tk.trade_markouts(_ticks(spark, table_dir), horizon_seconds)
+
+
+def curated_ticks(
+    spark: SparkSession, table_dir: str, target: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Ticks tied to their listed instrument, stored by trading day; those of unknown tickers go to ``quarantine``.
+
+    Both tables are replaced, so running again on the same input adds no row. Returns the stored ticks.
+    """
+    base = run_dir(spark, "curated_ticks")
+    target, quarantine = target or f"{base}/ticks", quarantine or f"{base}/quarantine"
+    tied = tk.curate_ticks(_ticks(spark, table_dir), read_table(spark, table_dir, "instruments"))
+    tied.filter(F.col("instrument_id").isNull()).select(*TICK.fieldNames()).write.mode("overwrite").parquet(quarantine)
+    kept = tied.filter(F.col("instrument_id").isNotNull()).select(
+        "seq", "instrument_id", F.col("listed").alias("ticker"), "trade_date", event_instant("trade_date", "time").alias("traded_at"),
+        "orderType", "investorType", "volume", "averagePrice", "received_at",
+    )
+    kept.withColumn("day", F.col("trade_date")).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(target)
+    return spark.read.schema(kept.schema).parquet(target).select(*kept.columns)

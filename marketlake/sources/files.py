@@ -15,9 +15,12 @@ def read_json_typed(spark: SparkSession, path: str, schema: StructType, multi_li
     return spark.read.schema(schema).option("multiLine", multi_line).json(path)
 
 
-def read_json_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read JSON records, inferring the schema (one extra pass over the input)."""
-    return spark.read.option("multiLine", multi_line).json(path)
+def read_json_inferred(spark: SparkSession, path: str, multi_line: bool = True, as_text: bool = False) -> DataFrame:
+    """Read JSON records, inferring the schema (one extra pass over the input).
+
+    ``as_text`` keeps plain values as the text that the file holds.
+    """
+    return spark.read.option("multiLine", multi_line).option("primitivesAsString", as_text).json(path)
 
 
 def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

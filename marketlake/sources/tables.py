@@ -14,6 +14,7 @@ TABLE_SCHEMAS = {
     "instruments": schemas.INSTRUMENT,
     "feed_responses": schemas.FEED_RESPONSE,
     "topic_messages": schemas.TOPIC_RECORD,
+    "topic_backlog": schemas.TOPIC_RECORD,
     "equity_bars_raw": schemas.RAW_EQUITY_BAR,
     "ticks": schemas.TICK,
     "minute_bars": schemas.MINUTE_BAR,

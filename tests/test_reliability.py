@@ -10,10 +10,13 @@ import numpy as np
 import pytest
 
 from marketlake.functions import feed_url, parse_bars
+from marketlake.operators import messages as msg
 from marketlake.operators.messages import return_correlation
+from marketlake.plans import equity
+from marketlake.schemas import TICK
 from marketlake.sources import feed
 from marketlake.streaming import ticks as st
-from marketlake.streaming.topics import await_all
+from marketlake.streaming.topics import await_all, resume_live_jobs
 from marketlake.workspace import shared_dir
 
 
@@ -41,13 +44,12 @@ def test_correlation_does_not_depend_on_batch_size(spark, batch):
             assert r.correlation == pytest.approx(np.corrcoef(series[a], series[b])[0, 1])
 
 
-def test_tick_at_the_edge_of_the_allowance_is_kept(spark, scratch):
-    from marketlake.schemas import TICK
+def tick(seq, ticker, time_, received):
+    values = {"seq": seq, "ticker": ticker, "trade_date": dt.date(2024, 1, 2), "time": time_, "volume": 1, "averagePrice": 1.0, "orderCount": 1, "prevPriceChange": 0.0}
+    return tuple({**dict.fromkeys(TICK.fieldNames()), **values, "received_at": received}[f] for f in TICK.fieldNames())
 
-    def tick(seq, ticker, time_, received):
-        values = {"seq": seq, "ticker": ticker, "trade_date": dt.date(2024, 1, 2), "time": time_, "volume": 1, "averagePrice": 1.0, "orderCount": 1, "prevPriceChange": 0.0}
-        return tuple({**dict.fromkeys(TICK.fieldNames()), **values, "received_at": received}[f] for f in TICK.fieldNames())
 
+def test_tick_at_the_edge_of_the_allowance_is_kept(spark, scratch):
     # exchange time is seven hours ahead of UTC
     arrival = dt.datetime(2024, 1, 2, 3, 10, 0, tzinfo=dt.timezone.utc)
     steps = [[tick(1, "AAA", "10:09:59", arrival)], [tick(2, "AAA", "10:10:00", arrival)], [tick(3, "BBB", "10:00:10", arrival)]]
@@ -109,3 +111,79 @@ def test_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(Session())
+
+
+# Message values made up for the test, with the names of their bars (None: no bars) and why they have none.
+ODD_JSON = [
+    ('[{"Name": "a"}, 5, null]', ["a", None], None),
+    ('[{"Name": "x", "Name": "b"}]', ["b"], None),
+    (' {"Name": "c"} ', ["c"], None),
+    ('[{"Name": "d"}] trailing', None, "not_json"),
+    ("[]]", None, "not_json"),
+    ("[1], [2]", None, "not_json"),
+    ("[{'Name': 'e'}]", None, "not_json"),
+    ('[{"Close": NaN}]', None, "not_json"),
+    ("", None, "not_json"),
+    (None, None, "not_json"),
+    (" null", None, "json_null"),
+    ("[ ]", [], "empty_array"),
+    ('["text", 1, [2]]', None, "no_objects"),
+    ("12", None, "no_objects"),
+]
+
+
+def test_json_is_read_by_one_rule(spark):
+    rows = [(i, text, 200) for i, (text, _, _) in enumerate(ODD_JSON)]
+    df = spark.createDataFrame(rows, "request_id int, body string, status int")
+    read = df.select("request_id", parse_bars("body")["Name"].alias("names"), msg.message_shape(df.body).alias("reason"))
+    assert [(r.names, r.reason) for r in read.orderBy("request_id").collect()] == [(n, why) for _, n, why in ODD_JSON]
+    ok, failed = msg.split_responses(df)
+    arrays = {i for i, (text, _, why) in enumerate(ODD_JSON) if why != "not_json" and text.lstrip().startswith("[")}
+    assert {r.request_id for r in ok.collect()} == arrays
+    assert {r.request_id for r in failed.collect()} == set(range(len(ODD_JSON))) - arrays
+
+
+def test_running_vwap_counts_every_tick_once(spark, scratch):
+    at = dt.datetime(2024, 1, 2, 3, 10, 0, tzinfo=dt.timezone.utc)
+    old = at - dt.timedelta(minutes=25)
+    steps = [[tick(1, "AAA", "10:09:59", at), tick(2, "BBB", "10:09:59", at)], [tick(3, "AAA", "09:45:00", old), tick(1, "AAA", "10:09:59", at)]]
+
+    def run(checkpoint):
+        stream = st.tick_file_stream(spark, f"{scratch}/in")
+        st.running_vwap_serving(spark, stream, f"{scratch}/vwap", f"{scratch}/{checkpoint}", trigger_once=True).awaitTermination()
+        return {r.ticker: (r.trades, r.total_volume) for r in st.read_running_vwap(spark, f"{scratch}/vwap").collect()}
+
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, TICK).coalesce(1).write.parquet(f"{scratch}/in/step={i}")
+        found = run("first")
+    assert found == {"AAA": (2, 2), "BBB": (1, 1)}
+    spark.createDataFrame([tick(4, "BBB", "10:11:00", at)], TICK).coalesce(1).write.parquet(f"{scratch}/in/step=2")
+    assert run("second") == {"AAA": (2, 2), "BBB": (2, 2)}
+
+
+def test_live_jobs_go_on_where_they_stopped(spark, sf0001, scratch):
+    def stored():
+        found = resume_live_jobs(spark, sf0001, target=scratch).collect()
+        return {(r.job, r.item): r.stored for r in found}
+
+    once = stored()
+    assert {job for job, _ in once} == {"coin_bars", "daily_change"}
+    assert stored() == once
+
+
+@pytest.mark.parametrize("infer", [False, True])
+def test_delivered_bar_files(spark, scratch, infer):
+    # A delivery made up for the test; the second bar has numbers instead of text and lacks fields.
+    with open(f"{scratch}/bars.json", "w") as f:
+        f.write("""[{"Date": "2024-01-02", "Open": "1.5", "Adj Close": "1.25", "Volume": "9007199254740993.5", "company": " aB "},
+            {"Date": "2024-02-30", "Open": 2,
+             "Close": "n/a"}]""")
+    first, second = sorted(equity.load_bar_files(spark, scratch, infer).collect(), key=lambda r: r.open)
+    assert first == (dt.date(2024, 1, 2), 1.5, None, None, None, 1.25, 9007199254740993, " aB ")
+    assert second == (None, 2.0, None, None, None, None, None, None)
+
+
+def test_gaps_between_coin_bars(spark):
+    days = [("a", 1), ("a", 2), ("a", 5), ("b", 3), ("b", 5), ("c", 9)]
+    bars = spark.createDataFrame([(n, dt.date(2024, 1, d)) for n, d in days], "Name string, Date date")
+    assert sorted((r.Name, r.Date.day) for r in msg.coin_feed_gaps(bars).collect()) == [("a", 3), ("a", 4), ("b", 4)]
