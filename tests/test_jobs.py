@@ -50,9 +50,10 @@ def _py_bars(raw: bytes):
         return None
     if isinstance(v, dict):
         return [_py_bar(v)]
-    if not isinstance(v, list) or any(not (e is None or isinstance(e, dict)) for e in v):
+    if not isinstance(v, list):
         return None
-    return [_py_bar(e) for e in v]
+    bars = [_py_bar(e) for e in v if e is None or isinstance(e, dict)]
+    return bars if bars or not v else None
 
 
 @pytest.fixture(params=["sf001", "odd_dir"])
