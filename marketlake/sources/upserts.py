@@ -4,10 +4,9 @@ A :class:`PartitionedTable` is partitioned by one column: a day for tables
 that grow with time (one row per ticker and minute or day), a hash bucket of
 the key for tables that do not (one row per ticker). A merge reads only the
 partitions the batch touches (partition pruning through a semi-join),
-applies the caller's merge rule, cuts the lineage with ``checkpoint()`` in
-the shared checkpoint folder and overwrites just those partitions, so its
-cost follows the batch, not the table, and the table does not accumulate
-copies of itself.
+applies the caller's merge rule, lands the result for a moment in the shared
+checkpoint folder and overwrites just those partitions, so its cost follows
+the batch, not the table, and no copies pile up.
 
 With a table format that supports ``MERGE INTO`` the same merge rules can
 run as one statement; the rules live in the callers (:class:`CuratedTable`,
@@ -23,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.workspace import landed
+
 
 def merge_by_priority(
     stored: DataFrame, incoming: DataFrame, keys: list[str], order: list[str], values: list[str]
@@ -74,16 +75,19 @@ class PartitionedTable:
         """
         stored = self._stored()
         if stored is None:
-            merged = merge(self.spark.createDataFrame([], self.schema), incoming).select(*self.schema.fieldNames())
-        else:
-            touched = incoming.select(self.partition).distinct()
-            stored = stored.join(touched, self.partition, "left_semi")
-            merged = merge(stored, incoming).select(*self.schema.fieldNames())
-            # The merged partitions are read from this same folder; checkpointing
-            # them in the shared checkpoint folder first lets the overwrite replace them.
-            merged = merged.checkpoint(eager=True)
+            self._replace(merge(self.spark.createDataFrame([], self.schema), incoming))
+            return
+        touched = incoming.select(self.partition).distinct()
+        merged = merge(stored.join(touched, self.partition, "left_semi"), incoming)
+        # The merged partitions are read from the folder that the write replaces, so they are stored elsewhere first.
+        with landed(merged, "merged") as rows:
+            self._replace(rows)
+
+    def _replace(self, rows: DataFrame) -> None:
+        """Overwrite the partitions that ``rows`` belong to."""
         (
-            merged.hint("rebalance", self.partition)
+            rows.select(*self.schema.fieldNames())
+            .hint("rebalance", self.partition)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import math
 import os
@@ -18,6 +19,7 @@ from marketlake.sources.feed import fetch_feed
 from marketlake.sources.tables import read_table
 from marketlake.sources.upserts import CuratedTable
 from marketlake.streaming import topics
+from marketlake.workspace import shared_dir
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 BAR_FIELDS = ["Name", "Symbol", "Date", "Open", "High", "Low", "Close", "Volume", "Market Cap"]
@@ -286,6 +288,7 @@ def test_curated_table_merge_is_order_free_and_idempotent(spark, sf001, scratch)
     b = CuratedTable(spark, f"{scratch}/b")
     for p in reversed(parts):
         b.merge(p)
+    assert not glob.glob(f"{shared_dir(spark)}/merged-*")
     want = rows_of_spark(minute_bars.curated_minute_bars(spark, sf001))
     cols = bars.columns
     assert_same_rows(rows_of_spark(a.read().select(*cols)), want)

@@ -15,6 +15,7 @@ from marketlake.operators.messages import return_correlation
 from marketlake.plans import equity
 from marketlake.schemas import TICK
 from marketlake.sources import feed
+from marketlake.streaming import alerts
 from marketlake.streaming import ticks as st
 from marketlake.streaming.topics import await_all, resume_live_jobs
 from marketlake.workspace import shared_dir
@@ -161,6 +162,33 @@ def test_running_vwap_counts_every_tick_once(spark, scratch):
     assert run("second") == {"AAA": (2, 2), "BBB": (2, 2)}
 
 
+def test_one_alert_per_ticker_day_and_direction(spark, scratch):
+    day, at = dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 3, 10, 0, tzinfo=dt.timezone.utc)
+    bars = [("AAA", dt.date(2023, 12, 28), 9.0), ("AAA", dt.date(2023, 12, 29), 0.1), ("AAA", day, 5.0), ("BBB", day, 0.1)]
+    closes = spark.createDataFrame(bars, "company string, date date, close double")
+
+    def trade(seq, ticker, price, seconds):
+        return seq, ticker, day, at + dt.timedelta(seconds=seconds), price
+
+    steps = [
+        [trade(5, "AAA", 105.0, 9), trade(4, "AAA", 106.0, 9), trade(1, "AAA", 107.0, 20), trade(2, "AAA", 104.9, 0), trade(3, "BBB", 900.0, 0)],
+        [trade(6, "AAA", 200.0, 30), trade(7, "AAA", 95.0, 31), trade(8, "AAA", None, 30), trade(9, None, 1.0, 30)],
+    ]
+
+    def run(checkpoint):
+        stream = st.tick_file_stream(spark, f"{scratch}/in")
+        alerts.price_alerts_serving(spark, stream, closes, f"{scratch}/alerts", f"{scratch}/{checkpoint}", trigger_once=True).awaitTermination()
+        found = alerts.read_price_alerts(spark, f"{scratch}/alerts").collect()
+        return sorted((r.ticker, r.direction, r.seq, r.prev_close, round(r.move, 6)) for r in found)
+
+    for i, rows in enumerate(steps):
+        rows = spark.createDataFrame(rows, "seq long, ticker string, trade_date date, received_at timestamp, averagePrice double")
+        rows.coalesce(1).write.parquet(f"{scratch}/in/step={i}")
+        found = run("first")
+    assert found == [("AAA", "down", 7, 100.0, -5.0), ("AAA", "up", 4, 100.0, 6.0)]
+    assert run("second") == found
+
+
 def test_live_jobs_go_on_where_they_stopped(spark, sf0001, scratch):
     def stored():
         found = resume_live_jobs(spark, sf0001, target=scratch).collect()
