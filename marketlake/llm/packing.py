@@ -9,7 +9,6 @@ length comes from a monotone queue, so each possible end costs constant time.
 from __future__ import annotations
 
 import os
-import re
 from collections import deque
 from collections.abc import Iterator
 from functools import cache
@@ -25,8 +24,10 @@ from marketlake.llm.common import documents
 END_OF_DOCUMENT = 1
 SENTENCE_PENALTY = 2.0
 INSIDE_PENALTY = 6.0
-WIDE_SPACE = re.compile(r" \s|\s ")
-SINGLE_NEWLINE = re.compile(r"(?<=\S)\n(?=\S)")
+# What byte-level tokenizers take apart before they join bytes: contractions, letters, digits, marks, white space.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# Bytes that their own Latin-1 character stands for in the tokenizer's file; the others have characters from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 # Within a long sentence, a sequence may end after every so many tokens.
 STRIDE = 64
 # Tokens that are planned together; all but the last sequence of a plan are final.
@@ -36,53 +37,27 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 @cache
 def tokenizer(path: str):
-    """The tokenizer, which ids can end a sentence, which begin with a space, and the ids of words met so far."""
+    """The byte-level tokenizer of a JSON file in a fast and a robust form, and which ids can end a sentence."""
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(path)
-    ends = np.zeros(found.get_vocab_size() + 1, dtype=bool)
-    opens = ends.copy()
-    for token, i in found.get_vocab().items():
-        text = found.decode([i]) or token
-        ends[i], opens[i] = text[-1] in ".!?\n", text[0] == " "
-    return found, ends, opens, {}
+    robust = Tokenizer.from_file(path)
+    special = {token.content: i for i, token in robust.get_added_tokens_decoder().items()}
+    hidden = [b for b in range(256) if b not in VISIBLE]
+    byte = {chr(b): b for b in VISIBLE} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in robust.get_vocab().items() if token not in special}
+    ends = np.zeros(robust.get_vocab_size() + 1, dtype=bool)
+    ends[[i for token, i in ranks.items() if token[-1:] in b".!?\n"]] = True
+    return Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), robust, ends
 
 
 def token_ids(text: str, path: str) -> np.ndarray:
-    """Token ids of a whole text, as the tokenizer gives them.
-
-    A byte-level tokenizer never joins what stands on both sides of a single space between two
-    words, so each word is looked up with its space, and only unknown ones are tokenised.
-    """
-    found, _, opens, known = tokenizer(path)
-    if WIDE_SPACE.search(text):
-        return np.array(found.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-    if len(known) > 1_000_000:
-        known.clear()
-    first, *others = text.split(" ")
-    words = [first, *[" " + w for w in others]]
-    fresh = {w: _pieces(w) for w in set(words).difference(known)}
-    missing = {p for pieces in fresh.values() for p in pieces}.difference(known)
-    together = [p for p in missing if p[:1] == " " and not p[1:2].isspace() and len(p) > 1]
-    ids = np.array(found.encode("".join(together), add_special_tokens=False).ids, dtype=np.uint32)
-    cuts = [*np.flatnonzero(opens[ids]).tolist(), len(ids)]
-    known.update((p, ids[a:z].tobytes()) for p, a, z in zip(together, cuts, cuts[1:], strict=False))
-    for p in missing.difference(together):
-        known[p] = np.array(found.encode(p, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
-    for w, pieces in fresh.items():
-        known[w] = b"".join([known[p] for p in pieces])
-    return np.frombuffer(b"".join([known[w] for w in words]), dtype=np.uint32)
-
-
-def _pieces(word: str) -> list[str]:
-    """Parts of a word that the tokenizer keeps apart: lines, and letters from the marks that end them."""
-    out = []
-    for i, line in enumerate(SINGLE_NEWLINE.split(word) if "\n" in word else [word]):
-        if i:
-            out.append("\n")
-        body = line.rstrip(".,;:!?")
-        out += [body, line[len(body) :]] if body[-1:].isalpha() and body != line else [line]
-    return out
+    """Token ids of a whole text."""
+    fast, robust, _ = tokenizer(path)
+    try:
+        return fast.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # it can't look past about a million blanks in a row
+        return np.array(robust.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 def choose_ends(ends: np.ndarray, penalty: np.ndarray, longest: int = 2048) -> list[int]:
@@ -148,7 +123,7 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = 2048) -> DataFrame
     """
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sentence_ends = tokenizer(tokenizer_path)[1]
+        sentence_ends = tokenizer(tokenizer_path)[2]
         sequence = TaskContext.get().partitionId() << 32
         waiting: list[tuple[int | None, int, int, np.ndarray]] = []  # id, start, tokens of the document, ids
 

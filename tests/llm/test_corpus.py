@@ -127,6 +127,16 @@ def test_mix_meets_targets(docs):
     assert words == sum(r.taken for r in found)
 
 
+def test_token_ids_equal_those_of_the_tokenizer_file():
+    from tokenizers import Tokenizer
+
+    path = packing.byte_tokenizer()
+    whole = Tokenizer.from_file(path)
+    odd = ["", " ", "\n\n a  b\t", "it's 12.5\u00a0% 中文 e\u0301!", "a <|endoftext|> b", "é" * 5000, " " * 1_100_000 + "x"]
+    for text in odd:
+        assert packing.token_ids(text, path).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_holds_every_token_once(docs):
     from tokenizers import Tokenizer
 
