@@ -4,7 +4,7 @@ The documents of each source are put in a shuffled order and cut into blocks of
 words. The numbers 0, 1, 2, ... of the slots of the mix become van der Corput points between 0
 and 1, which a table of cumulative weights maps to sources. So any stretch of the mix has nearly
 the target shares. The slots of a source are numbered, and its n-th slot takes its n-th block,
-starting over after the last one.
+starting over after the last one. Each pass of a document stands at the slot of its first block.
 """
 
 from __future__ import annotations
@@ -101,9 +101,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repe
     Takes ``doc_id``, ``source`` and ``text``. The sources in order of their code points, null last,
     get ``weights`` in turn and share as many words as there are. Returns each row's ``doc_id``,
     ``size`` in words, ``source_size``, the source's ``target``, the words ``taken`` and ``copies``:
-    for each pass over the source, how many of the document's first words it takes. Texts without words
-    are never taken. Repeated rows are documents of their own. The order depends on the rows
-    alone, so reruns agree.
+    for each pass over the source, how many of the document's first words it takes. ``slots`` has the
+    slot where each pass begins the document, null if it doesn't take it, and ``first`` the words that
+    stand before it in its source. Texts without words are never taken. Repeated rows are documents of
+    their own. The order depends on the rows alone, so reruns agree.
     """
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("mark"))
     rows = land(rows, "sizes")
@@ -142,26 +143,33 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repe
     key = ["source_id", "bin", "row"]
     spans = spans.select(*key, "block", words.alias("words"))
     taken = schedule(sources.select("source_id", "slots")).join(sources.select("source_id", "blocks"), "source_id")
-    taken = taken.groupBy("source_id", F.pmod("nth", "blocks").alias("block")).agg(F.count("*").alias("times"))
+    turns = [F.min(F.when(F.floor(F.col("nth") / F.col("blocks")) == i, F.col("slot"))) for i in range(most_repeats)]
+    taken = taken.groupBy("source_id", F.pmod("nth", "blocks").alias("block")).agg(F.count("*").alias("times"), F.array(*turns).alias("slots"))
     found = spans.join(taken, ["source_id", "block"])
     passes = [F.sum(F.when(F.col("times") > i, F.col("words")).otherwise(0)) for i in range(most_repeats)]
-    found = found.groupBy(*key).agg(F.sum(F.col("words") * F.col("times")).alias("taken"), F.array(*passes).alias("copies"))
+    begins = [F.min(F.col("slots")[i]) for i in range(most_repeats)]
+    found = found.groupBy(*key).agg(
+        F.sum(F.col("words") * F.col("times")).alias("taken"), F.array(*passes).alias("copies"), F.array(*begins).alias("slots")
+    )
     return rows.join(found, key, "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
-        F.coalesce("copies", F.array_repeat(F.lit(0).cast("long"), most_repeats)).alias("copies"), "mark",
+        F.coalesce("copies", F.array_repeat(F.lit(0).cast("long"), most_repeats)).alias("copies"), "slots", "first", "mark",
     )
 
 
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: one row per pass, with the words that it takes.
 
-    A document taken twice comes twice. Where a pass ends within a document, its text ends there, too.
-    Repeated rows are taken alike.
+    The rows come in the order of the schedule, and each partition holds one stretch of it. A document
+    taken twice comes twice, a pass over its source apart. Where a pass ends within a document, its text
+    ends there, too. Repeated rows are taken alike.
     """
     mark = F.xxhash64("doc_id", "text")
-    taken = mix_sources(docs, weights, most_repeats).groupBy("mark").agg(F.max(F.struct("taken", "copies", "size")).alias("mix"))
+    taken = mix_sources(docs, weights, most_repeats).groupBy("mark").agg(F.max(F.struct("taken", "copies", "size", "slots", "first")).alias("mix"))
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), mark.alias("mark"))
-    joined = packed.join(taken, "mark").select("doc", "mix.size", F.explode("mix.copies").alias("words")).where("words > 0")
+    joined = packed.join(taken, "mark").select("doc", "mix.size", "mix.first", F.explode(F.arrays_zip("mix.copies", "mix.slots")).alias("pass"))
+    joined = joined.select("doc", "size", "first", F.col("pass.copies").alias("words"), F.col("pass.slots").alias("slot")).where("words > 0")
+    joined = joined.repartitionByRange("slot", "first").sortWithinPartitions("slot", "first")
     part = F.col("words") < F.col("size")
     first_words = F.udf(_first_words, "string", useArrow=True)
     cut = F.when(part, first_words(F.when(part, F.col("doc.text")), "words")).otherwise(F.col("doc.text"))

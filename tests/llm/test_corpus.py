@@ -127,6 +127,20 @@ def test_mix_meets_targets(docs):
     assert words == sum(r.taken for r in found)
 
 
+def test_every_stretch_of_the_mix_has_the_target_shares(spark):
+    data = [(i, f"w{i} " * 40, "abc"[i % 3], None, None) for i in range(1500)]
+    order = [(r.doc_id, r.source) for r in mixing.take_mix(spark.createDataFrame(data, SCHEMA).repartition(3)).collect()]
+    whole = Counter(source for _, source in order)
+    for start in range(0, len(order) - 150, 50):
+        stretch = Counter(source for _, source in order[start : start + 150])
+        assert all(abs(stretch[s] / 150 - n / len(order)) < 0.06 for s, n in whole.items())
+    last = {}
+    for place, (doc, _) in enumerate(order):
+        assert place - last.get(doc, -len(order)) > 500
+        last[doc] = place
+    assert len(last) < len(order)
+
+
 def test_token_ids_equal_those_of_the_tokenizer_file():
     from tokenizers import Tokenizer
 
