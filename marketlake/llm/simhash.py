@@ -170,12 +170,25 @@ def _by_cell(cells: DataFrame) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell")
 
 
+def _pairs_of_pieces(cells: DataFrame, most_rows: int) -> DataFrame:
+    """Smaller cells in which any two fingerprints of the same cell of ``cells`` still meet.
+
+    A hash of the fingerprint cuts each cell into pieces of about a quarter of ``most_rows``, and each pair of pieces becomes a cell.
+    """
+    pieces = cells.groupBy("cell").agg(F.ceil(F.count("*") / max(most_rows // 4, 1)).alias("pieces"))
+    own = F.pmod(F.xxhash64("print"), F.col("pieces")).alias("own")
+    cut = cells.join(F.broadcast(pieces), "cell").select("cell", "print", own, F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("other"))
+    pair = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
+    return cut.where("own <> other").select(pair.alias("cell"), "print")
+
+
 def near_links(prints: DataFrame, most_rows: int = 20_000) -> DataFrame:
     """Links ``a``, ``b`` that connect all different fingerprints at most three bits apart.
 
     ``prints`` has one long column ``print`` without repeats. A cell of more than ``most_rows``
     fingerprints is dealt out again by the four bytes of the other half, one of which must be
-    equal, so that no task compares an unbounded cell.
+    equal. What is still larger, as around a text with very many near copies, is compared by pairs
+    of pieces, so that no task compares an unbounded cell.
     """
     schema = "a long, b long, split boolean"
     cells = prints.select("print").mapInArrow(_to_anchors, "cell long, print long")
@@ -187,7 +200,12 @@ def near_links(prints: DataFrame, most_rows: int = 20_000) -> DataFrame:
     other = F.when(F.col("a").bitwiseAND(F.lit(1 << 31)) != 0, F.col("b")).otherwise(F.shiftright("b", 32))
     pieces = F.explode(F.array([F.struct(F.lit(i).alias("at"), F.shiftright(other, 8 * i).bitwiseAND(F.lit(255)).alias("octet")) for i in range(4)]))
     finer = rest.select("a", F.col("b").alias("print"), pieces.alias("piece")).select(F.xxhash64("a", "piece.at", "piece.octet").alias("cell"), "print")
-    return links.union(_by_cell(finer).mapInArrow(_compare(MOST_BITS, 1 << 62), schema).select("a", "b"))
+    found = land(_by_cell(finer).mapInArrow(_compare(MOST_BITS, most_rows), schema), "finer-links")
+    links = links.union(found.where("not split").select("a", "b"))
+    rest = found.where("split").select(F.col("a").alias("cell"), F.col("b").alias("print"))
+    if rest.isEmpty():
+        return links
+    return links.union(_by_cell(_pairs_of_pieces(rest, most_rows)).mapInArrow(_compare(MOST_BITS, 1 << 62), schema).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:

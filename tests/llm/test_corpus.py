@@ -91,6 +91,18 @@ def test_every_near_fingerprint_is_linked(spark):
     assert set(found) == {p for p, g in want.items() if list(want.values()).count(g) > 1}
 
 
+def test_no_large_cell_is_compared_whole(spark, monkeypatch):
+    # all fingerprints one or two bits from the same one
+    flips = np.unique([1 << i | 1 << j for i in range(40) for j in range(40)])
+    table = spark.createDataFrame([(int(p),) for p in flips ^ 0x123456789ABCDEF], "print long")
+    dealt, by_cell = [], simhash._by_cell
+    monkeypatch.setattr(simhash, "_by_cell", lambda cells: dealt.append(cells) or by_cell(cells))
+    links = simhash.near_links(table, 100)
+    assert dealt[-1].groupBy("cell").count().agg({"count": "max"}).first()[0] <= 100
+    groups = connected_components(links)
+    assert groups.count() == len(flips) and groups.select("component").distinct().count() == 1
+
+
 def test_fingerprints_follow_their_definition(docs):
     from xxhash import xxh64_intdigest
 
