@@ -9,6 +9,7 @@ evaluates them.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import pandas as pd
@@ -33,7 +34,9 @@ NOTICE_PHRASES = {
     "public domain": "public-domain",
 }
 TAG = "spdx license identifier"
-TAG_TEXT = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+# What follows a tag: a colon or equals sign, perhaps after blanks or quotes, and the expression up to the end of the line.
+TAGGED = re.compile(rb"[^\r\n0-9A-Za-z\x80-\xff:=]*[:=]([^\r\n]*)")
 TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 # How much one label found by each kind of evidence speaks for a licensed text.
@@ -112,24 +115,34 @@ def automaton():
     return found
 
 
+def tagged_expressions(text: bytes, line: str, tags: list[int]) -> Iterator[str]:
+    """The expressions after the tags that start at the places ``tags`` of ``line``, the words of ``text`` joined by spaces."""
+    words, number, place = enumerate(WORD.finditer(text)), TAG.count(" "), 0
+    for tag in tags:
+        number, place = number + line.count(" ", place, tag), tag
+        last = next(word for i, word in words if i == number)
+        if found := TAGGED.match(text, last.end()):
+            yield found[1].decode("utf-8", "replace")
+
+
 def scan_text(text: str | None) -> tuple:
     """Scan one whole text; the fields are those of ``RESULT``. Null counts as empty."""
-    text = text or ""
-    words = text.encode("utf-8", "replace").translate(_WORD_BYTES).split()
+    text = (text or "").encode("utf-8", "replace")
+    words = text.translate(_WORD_BYTES).split()
     line = f" {b' '.join(words).decode('utf-8', 'replace')} "
-    base, starts, evidence = set(), [], {}
+    base, starts, tags, evidence = set(), [], [], {}
     for end, phrase in automaton().iter(line):
         if phrase == TAG:
+            tags.append(end - len(phrase) - 1)
             continue
         kind, label = ("base", BASE_PHRASES[phrase]) if phrase in BASE_PHRASES else ("notice", NOTICE_PHRASES[phrase])
         if kind == "base":
             base.add(label)
             starts.append(end - len(phrase) - 1)
         evidence[label] = max(evidence.get(label, 0), CONFIDENCE[kind])
-    if f" {TAG} " in line:
-        for expression in TAG_TEXT.findall(text):
-            for together in evaluate_expression(expression) or ():
-                evidence |= dict.fromkeys(together, CONFIDENCE["tag"])
+    for expression in tagged_expressions(text, line, tags):
+        for together in evaluate_expression(expression) or ():
+            evidence |= dict.fromkeys(together, CONFIDENCE["tag"])
     first = line.count(" ", 0, min(starts)) if starts else None
     last = line.count(" ", 0, max(starts)) if starts else None
     doubt = 1.0

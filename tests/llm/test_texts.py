@@ -76,6 +76,20 @@ def test_licence_scan_counts_all_places(spark):
     assert (found[5].n_words, found[5].first_word) == (60_002, 60_000)
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("SPDX License Identifier: MIT", "mit"),
+        ("é // SPDX-License-Identifier : MIT OR ISC\nspdx-license-identifier:Zlib", "isc,mit,zlib"),
+        ('{"SPDX-License-Identifier": "MIT"}', "mit"),
+        ("the SPDX license identifier names a licence\nnote: MIT", ""),
+        ("SPDX-License-Identifier:", ""),
+    ],
+)
+def test_all_spellings_of_an_identifier_tag_count(text, labels):
+    assert licenses.scan_text(text)[5] == labels
+
+
 def test_language_of_held_out_texts(spark):
     random = np.random.default_rng(2)
     parts = {"aa": ["tion", "the", "ing", "ed"], "bb": ["ung", "sch", "ei", "ü"]}
