@@ -1,6 +1,6 @@
 """Language identification by sparse multinomial logistic regression on letter groups.
 
-Texts become TF-IDF vectors over hashed groups of one to three bytes. The document
+Texts become TF-IDF vectors over hashed groups of one to three characters. The document
 frequencies cover the whole training table. The weights are trained with
 follow-the-regularised-leader steps under elastic-net penalties on a bounded sample,
 and a temperature fitted on texts kept apart turns scores into probabilities.
@@ -27,12 +27,12 @@ UNKNOWN = "und"
 
 
 def gram_counts(text: str) -> np.ndarray:
-    """How often each hashed group of one to three bytes occurs in the whole lower-cased text."""
-    b = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), dtype=np.uint8).astype(np.uint32)
-    two = b[:-1] * np.uint32(256) + b[1:]
-    three = two[:-1] * np.uint32(256) + b[2:]
-    out = np.bincount(b, minlength=BUCKETS)
-    for size, codes in ((2, two), (3, three)):
+    """How often each hashed group of one to three characters occurs in the whole lower-cased text."""
+    one = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype="<u4")
+    two = one[:-1] * np.uint32(0x01000193) + one[1:]
+    three = two[:-1] * np.uint32(0x01000193) + one[2:]
+    out = np.zeros(BUCKETS, dtype=np.int64)
+    for size, codes in ((1, one), (2, two), (3, three)):
         out += np.bincount((codes * np.uint32(2654435761) + np.uint32(size)) >> np.uint32(17), minlength=BUCKETS)
     return out
 

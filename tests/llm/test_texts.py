@@ -90,6 +90,11 @@ def test_all_spellings_of_an_identifier_tag_count(text, labels):
     assert licenses.scan_text(text)[5] == labels
 
 
+def test_letter_groups_are_whole_characters():
+    for text in ("abc", "где", "中文字", "😀😁😂"):
+        assert language.gram_counts(text).sum() == 5 + 4 + 3
+
+
 def test_language_of_held_out_texts(spark):
     random = np.random.default_rng(2)
     parts = {"aa": ["tion", "the", "ing", "ed"], "bb": ["ung", "sch", "ei", "ü"]}
