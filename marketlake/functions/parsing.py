@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from marketlake.schemas import COIN_BARS
 
+# Patterns end in \z, as $ would also accept a final line break.
 # A day written exactly as yyyy-MM-dd.
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # A plain decimal number, optionally signed and space-padded.
-DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*\z"
 # Whole shares: optional sign and digits, then an optional fraction to drop.
-VOLUME_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
+VOLUME_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*\z"
 # Feed timestamps: yyyy-MM-ddTHH:mm:ss, a point and one to six digits.
-FEED_TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{1,6}$"
+FEED_TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{1,6}\z"
 # A time of day written as HH:mm:ss.
-TIME_OF_DAY_PATTERN = r"^([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+TIME_OF_DAY_PATTERN = r"^([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 
 
 def _col(c) -> Column:

@@ -14,7 +14,9 @@ same allowance as watermark delay, which bounds their state.
 
 Windows close when the watermark passes their end, i.e. when newer ticks
 arrive. A source that goes quiet can send a *heartbeat*: a record with a
-NULL ``seq`` (real ticks always have one) and an event time. Heartbeats
+NULL ``seq`` (real ticks always have one) and an event time. A tick dated after
+its arrival waits in the state until its time has come: it doesn't move the
+watermark, so no other tick becomes late by it. Heartbeats
 move the watermark, closing the windows behind it, and are never counted:
 aggregates count ``seq`` and keep only groups that hold a tick. That check
 sits above the stateful operators on purpose; a plain ``seq IS NOT NULL``
@@ -47,13 +49,26 @@ def with_event_time(ticks: DataFrame) -> DataFrame:
     return t.withColumn("delay_us", F.unix_micros("received_at") - F.unix_micros("event_time"))
 
 
+def with_clock(ticks: DataFrame, event_time: str, delay_seconds: int, lead_seconds: int = 0) -> DataFrame:
+    """Set a watermark on ``event_time`` that ticks dated after their arrival don't move ahead.
+
+    Ticks whose ``event_time`` is over ``lead_seconds`` after their arrival take a way of their own,
+    with a watermark that is never behind that of the others. Of a query's watermarks the least
+    counts (``spark.sql.streaming.multipleWatermarkPolicy`` is ``min`` by default).
+    """
+    delay = _interval(delay_seconds)
+    ahead = F.coalesce(F.unix_micros(event_time) - F.unix_micros("received_at") > lead_seconds * 1_000_000, F.lit(False))
+    # The second filter names the watermark's column, so it stays above the watermark, which sees all ticks.
+    return ticks.where(~ahead).withWatermark(event_time, delay).union(ticks.withWatermark(event_time, delay).where(ahead))
+
+
 def on_time(ticks: DataFrame, allowance_seconds: int = ALLOWANCE_SECONDS) -> DataFrame:
     """Ticks that arrived within the allowance, once each (copies share seq and event time).
 
     The watermark lags one second more, since a tick exactly at it counts as late.
     """
     t = with_event_time(ticks).filter(F.col("delay_us") <= F.lit(allowance_seconds * 1_000_000))
-    return t.withWatermark("event_time", _interval(allowance_seconds + 1)).dropDuplicates(["seq", "event_time"])
+    return with_clock(t, "event_time", allowance_seconds + 1).dropDuplicates(["seq", "event_time"])
 
 
 def _ticks_only(agg: DataFrame) -> DataFrame:
@@ -126,14 +141,17 @@ def bursts_stream(ticks: DataFrame, gap_seconds: int = 300, allowance_seconds: i
     )
 
 
-def dedup_stream(sdf: DataFrame, keys: list[str], event_time: str, delay: str) -> DataFrame:
+def dedup_stream(sdf: DataFrame, keys: list[str], event_time: str, delay: str | None) -> DataFrame:
     """Keep the first arrival per key, with state bounded by a watermark on ``event_time``.
 
+    Without a ``delay``, ``sdf`` already has that watermark.
+
     ``event_time`` joins the deduplication key, so a key's state is dropped
     once the watermark passes it and any later arrival of that key is late
     and dropped too: a key is never emitted twice.
     """
-    return sdf.withWatermark(event_time, delay).dropDuplicates([*keys, event_time])
+    marked = sdf.withWatermark(event_time, delay) if delay else sdf
+    return marked.dropDuplicates([*keys, event_time])
 
 
 def first_per_minute_stream(ticks: DataFrame, allowance_seconds: int = ALLOWANCE_SECONDS) -> DataFrame:
@@ -151,7 +169,7 @@ def first_per_minute_stream(ticks: DataFrame, allowance_seconds: int = ALLOWANCE
     minute_us = F.lit(60_000_000)
     minute_end = F.timestamp_micros(F.floor(F.unix_micros("event_time") / minute_us) * minute_us + minute_us)
     t = t.withColumn("_minute_end", minute_end).withColumn("minute_ts", local_minute("trade_date", "time"))
-    deduped = dedup_stream(t, ["ticker"], "_minute_end", _interval(allowance_seconds + 60))
+    deduped = dedup_stream(with_clock(t, "_minute_end", allowance_seconds + 60, lead_seconds=60), ["ticker"], "_minute_end", None)
     # After the keyed deduplication (seq is not a key), so it stays above the watermark.
     return deduped.filter(F.col("seq").isNotNull()).select("ticker", "minute_ts", "seq")
 

@@ -8,8 +8,9 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from marketlake.functions import feed_url, parse_bars
+from marketlake.functions import feed_day, feed_url, first_element_time, normalise_time_of_day, parse_bars, parse_date
 from marketlake.operators import messages as msg
 from marketlake.operators.messages import return_correlation
 from marketlake.plans import equity
@@ -215,3 +216,28 @@ def test_gaps_between_coin_bars(spark):
     days = [("a", 1), ("a", 2), ("a", 5), ("b", 3), ("b", 5), ("c", 9)]
     bars = spark.createDataFrame([(n, dt.date(2024, 1, d)) for n, d in days], "Name string, Date date")
     assert sorted((r.Name, r.Date.day) for r in msg.coin_feed_gaps(bars).collect()) == [("a", 3), ("a", 4), ("b", 4)]
+
+
+def test_a_final_line_break_spoils_dates_and_times(spark):
+    row = spark.range(1).select(
+        parse_date(F.lit("2024-01-02\n")).alias("day"),
+        feed_day(F.lit("2024-01-02T10:00:00.0\n")).alias("feed"),
+        normalise_time_of_day(F.lit("10:00:00\n")).alias("time"),
+        first_element_time(F.array(F.struct(F.lit("10:00:00\n").alias("time")))).alias("first"),
+        normalise_time_of_day(F.lit("10:00:00")).alias("good"),
+    ).first()
+    assert tuple(row) == (None, None, None, None, "10:00:00")
+
+
+@pytest.mark.parametrize("text, day", [('[5, {"Date": "2024-01-01"}]', None), ('[{"Date": "2024-01-01"}, 5]', "2024-01-01"), ('{"Date": "2024-01-01"}', "2024-01-01"), ('[null, {"Date": "2024-01-01"}]', None)])
+def test_only_the_first_element_dates_a_message(spark, text, day):
+    table = spark.createDataFrame([(0, 0, text.encode())], "topic_partition int, msg_offset long, msg_value binary")
+    assert str(msg.first_bar_date(table).first().first_date) == str(day)
+
+
+def test_constant_returns_have_no_correlation(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(n, day + dt.timedelta(days=i), 0.3 if n == "flat" else 0.01 * (i % 5)) for n in ("flat", "other") for i in range(31)]
+    for days in (11, 17, 23, 30):
+        table = spark.createDataFrame([r for r in rows if (r[1] - day).days < days], "Name string, Date date, ret double")
+        assert return_correlation(table).first().correlation is None
