@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlake.plans import coverage, equity, messages, minute_bars, ticks
+from marketlake.plans import coverage, equity, messages, minute_bars, research, ticks
 from marketlake.streaming import topics
 
 BATCH_JOBS = {
@@ -62,6 +62,15 @@ BATCH_JOBS = {
     "fetch_coin_feed": messages.fetch_coin_feed,
     "unknown_tickers": coverage.unknown_tickers,
     "instrument_activity": coverage.instrument_activity,
+    "unknown_ticker_matches": coverage.unknown_ticker_matches,
+    "crossover_backtest": research.crossover_backtest,
+    "double_bottoms": research.double_bottoms,
+    "market_beta": research.market_beta,
+    "return_profile_clusters": research.return_profile_clusters,
+    "similar_price_paths": research.similar_price_paths,
+    "volatility_regimes": research.volatility_regimes,
+    "next_day_direction_model": research.next_day_direction_model,
+    "tickers_traded_in_period": research.tickers_traded_in_period,
     "archive_topic_records": topics.archive_topic_records,
     "index_realtime_messages": topics.index_realtime_messages,
     "launch_live_jobs": topics.launch_live_jobs,

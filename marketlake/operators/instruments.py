@@ -5,7 +5,7 @@ is small next to ticks and bars; joins against it still leave the strategy
 to the planner, which broadcasts it only below the measured-size threshold.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,41 @@ def company_types(instruments: DataFrame) -> DataFrame:
         .groupBy("ticker")
         .agg(F.min_by("company_type", "instrument_id").alias("company_type"))
     )
+
+
+def comparable(ticker: Column) -> Column:
+    """A ticker without surrounding spaces and with A to Z in upper case."""
+    return F.translate(F.trim(ticker), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def with_deletions(text: Column, most: int) -> Column:
+    """``text`` and every text that is left after deleting up to ``most`` of its characters."""
+
+    def one_less(t: Column) -> Column:
+        places = F.when(F.length(t) > 0, F.sequence(F.lit(1), F.length(t))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))
+
+    found = level = F.array(text)
+    for _ in range(most):
+        level = F.array_distinct(F.flatten(F.transform(level, one_less)))
+        found = F.concat(found, level)
+    return F.array_distinct(found)
+
+
+def likely_instruments(values: DataFrame, instruments: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For each ``value``, the instruments whose ticker is nearest by insertions, deletions and replacements.
+
+    Only those at most ``max_distance`` away count; ties all appear. Two texts that near share a text left
+    after as many deletions from both, so an equality join on those finds all pairs, and only its
+    matches are measured. Values longer than any such ticker are left out before that.
+    """
+    listed = instruments.where("ticker is not null").select("instrument_id", "ticker", comparable(F.col("ticker")).alias("listed")).distinct()
+    longest = listed.agg(F.max(F.length("listed")).alias("longest"))
+    asked = values.select("value", comparable(F.col("value")).alias("asked")).distinct().join(F.broadcast(longest))  # one row
+    asked = asked.where(F.length("asked") <= F.col("longest") + max_distance)
+    left = asked.select("value", "asked", F.explode(with_deletions(F.col("asked"), max_distance)).alias("rest"))
+    right = listed.select("*", F.explode(with_deletions(F.col("listed"), max_distance)).alias("rest"))
+    near = left.join(right, "rest").select("value", "instrument_id", "ticker", F.levenshtein("asked", "listed").alias("distance")).distinct()
+    near = near.where(F.col("distance") <= max_distance)
+    least = near.groupBy("value").agg(F.min("distance").alias("distance"))
+    return near.join(least, ["value", "distance"]).select("value", "instrument_id", "ticker", "distance")

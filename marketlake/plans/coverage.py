@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import decode_utf8
+from marketlake.operators.instruments import likely_instruments
 from marketlake.sources.tables import read_table
 
 
@@ -77,3 +80,10 @@ def instrument_activity(spark: SparkSession, table_dir: str) -> DataFrame:
         "asset_class",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["ticks", "minute_bars", "equity_days", "coin_messages"]],
     )
+
+
+def unknown_ticker_matches(spark: SparkSession, table_dir: str, max_distance: int = 2) -> DataFrame:
+    """The listed instruments that each unknown ticker value most likely stands for."""
+    listed = read_table(spark, table_dir, "instruments").select("instrument_id", "ticker")
+    values = reduce(DataFrame.unionByName, [df.where("ticker is not null").distinct() for _, df in _sources(spark, table_dir)]).distinct()
+    return likely_instruments(values.join(listed, "ticker", "left_anti").withColumnRenamed("ticker", "value"), listed, max_distance)
