@@ -19,6 +19,8 @@ from marketlake.llm.common import bounded_sample
 from marketlake.llm.vectors import TopK, search_blocks, usable
 
 COLUMNS = 16
+# Distances held at once, which bounds a task's memory.
+PAIRS_AT_ONCE = 1 << 20
 
 
 @dataclass
@@ -53,6 +55,33 @@ def fit_index(sample: np.ndarray, longest: float, lists: int, rounds: int = 10)
     return index
 
 
+def near_pairs(
+    asked: np.ndarray, turned: np.ndarray, own: np.ndarray, most: np.ndarray, k: int, error: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a query and a list member that may be among the query's ``k`` nearest.
+
+    Distances grow by blocks of columns. After each, a pair is abandoned if its distance so far, scaled up,
+    is too far beyond ``most``, the query's current limit; members that all queries have abandoned go.
+    """
+    width, members = turned.shape[1], np.arange(len(turned))
+    distance = np.where(own, np.inf, 0.0)
+    for start in range(0, width, COLUMNS):
+        a, t = asked[:, start : start + COLUMNS], turned[members, start : start + COLUMNS]
+        distance += (a**2).sum(axis=1)[:, None] + (t**2).sum(axis=1) - 2 * (a @ t.T)
+        seen = min(start + COLUMNS, width)
+        if seen < width:
+            limit = ((1 + error / np.sqrt(seen)) * most) ** 2 * seen / width
+            distance[distance > limit[:, None]] = np.inf
+            wanted = np.isfinite(distance).any(axis=0)
+            members, distance = members[wanted], distance[:, wanted]
+    limit = most**2
+    if len(members) > k:
+        limit = np.minimum(limit, np.partition(distance, k - 1, axis=1)[:, k - 1])
+    slack = 1e-9 * (1 + np.where(np.isfinite(limit), limit, 0))  # for rounding, so that ties stay
+    row, column = np.nonzero((distance <= (limit + slack)[:, None]) & np.isfinite(distance))
+    return row, members[column]
+
+
 def scan_lists(
     index: ListIndex,
     query_ids: np.ndarray,
@@ -73,22 +102,18 @@ def scan_lists(
     near_lists = np.argsort(-index.nearness(asked), axis=1)[:, :count]
     probes = np.zeros((len(queries), len(index.centres)), dtype=bool)
     np.put_along_axis(probes, near_lists, True, axis=1)
-    width = turned.shape[1]
     for one in np.unique(own_list):
         members, askers = np.flatnonzero(own_list == one), np.flatnonzero(probes[:, one])
-        row, column = np.repeat(askers, len(members)), np.tile(members, len(askers))
-        other = query_ids[row] != ids[column]
-        row, column = row[other], column[other]
-        distance = np.zeros(len(row))
-        most = np.sqrt(np.maximum(square - 2 * best.least, 0))  # infinite until k are found
-        for start in range(0, width, COLUMNS):
-            block = slice(start, start + COLUMNS)
-            distance += ((asked[row, block] - turned[column, block]) ** 2).sum(axis=1)
-            seen = min(start + COLUMNS, width)
-            if seen < width:
-                stay = np.sqrt(distance * width / seen) <= (1 + error / np.sqrt(seen)) * most[row]
-                row, column, distance = row[stay], column[stay], distance[stay]
-        best.add(row, ids[column], np.einsum("ij,ij->i", queries[row], vectors[column]))
+        step = max(1, PAIRS_AT_ONCE // len(members))
+        for start in range(0, len(askers), step):
+            rows = askers[start : start + step]
+            most = np.sqrt(np.maximum(square[rows] - 2 * best.least[rows], 0))  # infinite until k are found
+            own = query_ids[rows, None] == ids[members]
+            row, column = near_pairs(asked[rows], turned[members], own, most, k, error)
+            row, column = rows[row], members[column]
+            for few in range(0, len(row), PAIRS_AT_ONCE // 8):
+                r, c = row[few : few + PAIRS_AT_ONCE // 8], column[few : few + PAIRS_AT_ONCE // 8]
+                best.add(r, ids[c], np.einsum("ij,ij->i", queries[r], vectors[c]))
     return best
 
 
