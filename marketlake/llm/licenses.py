@@ -9,8 +9,9 @@ evaluates them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import cache
+from typing import TypeVar
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,7 @@ NOTICE_PHRASES = {
     "creative commons attribution": "cc-by",
     "public domain": "public-domain",
 }
+Result = TypeVar("Result")
 TAG = "spdx license identifier"
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 # What follows a tag: a colon or equals sign, perhaps after blanks or quotes, and the expression up to the end of the line.
@@ -49,25 +51,19 @@ _WORD_BYTES = bytes(
 )
 
 
-def evaluate_expression(text: str) -> list[frozenset[str]] | None:
-    """The alternatives that a licence expression offers, each as the licences that hold together.
+def reduce_expression(text: str, operand: Callable[[str], Result], combine: Callable[[str, Result, Result], Result]) -> Result | None:
+    """Read a licence expression with a shunting-yard parser.
 
-    ``OR`` joins alternatives, ``AND`` combines them, and ``WITH`` attaches an exception to one
-    licence. The expression ends where a comment or other text begins. None if it isn't valid.
+    ``operand`` makes a result of a licence's name, and ``combine`` joins two by ``or``, ``and`` or
+    ``with``; it raises a ValueError if it can't. The expression ends where a comment or other text
+    begins. None if it isn't valid.
     """
-    output: list[list[frozenset[str]]] = []
+    output: list[Result] = []
     operators: list[str] = []
 
     def apply() -> None:
         operator, right, left = operators.pop(), output.pop(), output.pop()
-        if operator == "or":
-            output.append(list(dict.fromkeys(left + right)))
-        elif operator == "and":
-            output.append(list(dict.fromkeys(a | b for a in left for b in right)))
-        else:
-            if len(left) != 1 or len(left[0]) != 1 or len(right) != 1 or len(right[0]) != 1:
-                raise ValueError("WITH joins one licence and one exception")
-            output.append([frozenset([f"{next(iter(left[0]))} with {next(iter(right[0]))}"])])
+        output.append(combine(operator, left, right))
 
     operand_next = True
     try:
@@ -79,7 +75,7 @@ def evaluate_expression(text: str) -> list[frozenset[str]] | None:
                     continue
                 if low in PRECEDENCE or low == ")":
                     return None
-                output.append([frozenset([low])])
+                output.append(operand(low))
                 operand_next = False
             elif low in PRECEDENCE:
                 while operators and operators[-1] != "(" and PRECEDENCE[operators[-1]] >= PRECEDENCE[low]:
@@ -103,6 +99,44 @@ def evaluate_expression(text: str) -> list[frozenset[str]] | None:
         return None
 
 
+def with_exception(licence: Collection[str], exception: Collection[str]) -> str:
+    if len(licence) != 1 or len(exception) != 1:
+        raise ValueError("WITH joins one licence and one exception")
+    return f"{next(iter(licence))} with {next(iter(exception))}"
+
+
+def evaluate_expression(text: str) -> list[frozenset[str]] | None:
+    """The alternatives that a licence expression offers, each as the licences that hold together.
+
+    ``OR`` joins alternatives, ``AND`` combines them, and ``WITH`` attaches an exception to one
+    licence. Their number can double with every clause; :func:`expression_licences` doesn't list them.
+    """
+
+    def combine(operator: str, left: list[frozenset[str]], right: list[frozenset[str]]) -> list[frozenset[str]]:
+        if operator == "or":
+            return list(dict.fromkeys(left + right))
+        if operator == "and":
+            return list(dict.fromkeys(a | b for a in left for b in right))
+        if len(left) != 1 or len(right) != 1:
+            raise ValueError("WITH joins one licence and one exception")
+        return [frozenset([with_exception(left[0], right[0])])]
+
+    return reduce_expression(text, lambda name: [frozenset([name])], combine)
+
+
+def expression_licences(text: str) -> set[str]:
+    """All licences that an expression names, each with its exception; none if it isn't valid."""
+
+    def combine(operator: str, left: set[str], right: set[str]) -> set[str]:
+        if operator == "with":
+            return {with_exception(left, right)}
+        more, fewer = (left, right) if len(left) >= len(right) else (right, left)
+        more |= fewer
+        return more
+
+    return reduce_expression(text, lambda name: {name}, combine) or set()
+
+
 @cache
 def automaton():
     """The Aho-Corasick automaton over all phrases, each framed by spaces so that only whole words match."""
@@ -141,8 +175,7 @@ def scan_text(text: str | None) -> tuple:
             starts.append(end - len(phrase) - 1)
         evidence[label] = max(evidence.get(label, 0), CONFIDENCE[kind])
     for expression in tagged_expressions(text, line, tags):
-        for together in evaluate_expression(expression) or ():
-            evidence |= dict.fromkeys(together, CONFIDENCE["tag"])
+        evidence |= dict.fromkeys(expression_licences(expression), CONFIDENCE["tag"])
     first = line.count(" ", 0, min(starts)) if starts else None
     last = line.count(" ", 0, max(starts)) if starts else None
     doubt = 1.0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +62,18 @@ def test_licence_expressions(text, alternatives):
     assert found == (None if alternatives is None else [frozenset(a) for a in alternatives])
 
 
+@pytest.mark.parametrize("text", ["MIT OR (ISC AND Zlib)", "(a OR b) AND (c OR a) AND d WITH e", "(a OR a) WITH b", "(a OR b) WITH c", "a AND", "x AND (y", "a b"])
+def test_named_licences_are_those_of_all_alternatives(text):
+    assert licenses.expression_licences(text) == set().union(*licenses.evaluate_expression(text) or [])
+
+
+def test_long_expressions_name_all_licences():
+    began = time.time()
+    long = " AND ".join(f"(a{i} OR b{i})" for i in range(1000))
+    assert licenses.scan_text(f"SPDX-License-Identifier: {long}")[5].count(",") == 1999
+    assert time.time() - began < 1
+
+
 def test_licence_scan_counts_all_places(spark):
     data = [
         (1, "CC-BY, cc by cc by! General Public License", None, None),
@@ -101,7 +115,7 @@ def test_language_of_held_out_texts(spark):
     data = [(i, " ".join("".join(random.choice(parts[g], 3)) for _ in range(8)), g, None) for i in range(200) for g in parts]
     model = language.train(rows(spark, [*data[:300], (900, None, "aa", None), (901, "tion", None, None)]))
     assert 0.05 <= model.temperature <= 5
-    held = rows(spark, [*data[300:], (1, None, None, None), (2, "12 %% 3", None, None), (3, "", None, None)])
+    held = rows(spark, [*data[300:], (1, None, None, None), (2, "12 %% 3 ½²", None, None), (3, "", None, None)])
     found = held.select("lang", language.predict_language(model, F.col("text")).alias("p")).collect()
     assert np.mean([r.lang == r.p.lang_pred for r in found[:100]]) > 0.95
     assert [r.p.lang_pred for r in found[100:]] == ["und"] * 3
