@@ -55,7 +55,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     tag (weak comparison), else modification date, else digest. It is ``unverified`` if they share
     none, and ``changed`` if it differs; a changed page keeps the revisit's own headers and has no
     payload. Without an earlier response, or with a null address or time, it is ``missing``. Of
-    responses of the same moment the one with the largest id counts. Repeated revisits stay repeated.
+    responses of the same moment the one with the largest id counts. Repeated revisits stay repeated; of
+    repeated responses one counts.
 
     The search for the response works by page and hour, with each hour's last response carried
     on, so that a page captured very often is spread over many tasks.
@@ -88,6 +89,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     )
     revisits = land(revisits, "revisits")
     content = captures.where(full).select(F.col("record_id").alias("stored_id"), F.col("headers").alias("stored"), "payload")
+    content = content.dropDuplicates(["stored_id"])
     usable = F.col("outcome").isin("resolved", "unverified")
     joined = revisits.join(content, (F.col("response_id") == F.col("stored_id")) & usable, "left")
     merged = F.when(usable, _merged(F.col("stored"), F.col("headers"))).otherwise(F.col("headers"))

@@ -85,3 +85,35 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found[3].headers == {"etag": 'W/"2"', "date": "now"}
     assert found[4].headers == {"ETag": '"1"', "Content-Type": "text/html"}
     assert warc.resolve_revisits(captures.where("false")).count() == 0
+
+
+def test_revisits_match_brute_force_with_repeated_captures(spark):
+    random = np.random.default_rng(11)
+    start, rows = datetime(2024, 1, 1), []
+    for i in range(300):
+        page, hours = f"https://site.example/{random.integers(6)}", int(random.integers(0, 200))
+        tag = {"ETag": f'"{random.integers(3)}"'}
+        kind = "response" if random.random() < 0.3 else "revisit"
+        row = (i, page, start + timedelta(hours=hours), kind, 200 if kind == "response" else 304, tag, None, f"body {i}" if kind == "response" else None)
+        rows += [row] * int(random.choice([1, 1, 3]))
+    schema = "record_id long, url string, captured_at timestamp, kind string, status int, headers map<string,string>, digest string, payload string"
+    want = []
+    for record, page, at, kind, _, tag, _, _ in rows:
+        if kind == "revisit":
+            earlier = [(r[2], r[0], r[5], r[7]) for r in rows if r[3] == "response" and r[1] == page and r[2] < at]
+            _, response, stored, body = max(earlier, key=lambda r: r[:2], default=(None, None, None, None))
+            outcome = "missing" if response is None else "resolved" if stored == tag else "changed"
+            want.append((record, outcome, response, body if outcome == "resolved" else None))
+    found = warc.resolve_revisits(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.record_id, r.outcome, r.response_id, r.payload) for r in found) == sorted(want)
+
+
+def test_many_copies_in_one_list(spark):
+    random = np.random.default_rng(12)
+    one = random.standard_normal(8).tolist()
+    data = [(i, one) for i in range(3_000)] + [(i, random.standard_normal(8).tolist()) for i in range(3_000, 3_100)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(data, "vec_id long, embedding array<double>"), F.col("vec_id").isin(0, 50, 2_000), k=5, probed=1.0)
+    ids = {q: [r.vec_id for r in sorted(found.collect(), key=lambda r: r.rank) if r.query_id == q] for q in (0, 50, 2_000)}
+    length = np.dot(one, one)
+    better = [i for i, v in data[3_000:] if np.dot(one, v) > length]
+    assert all(v[len(better) :] == [i for i in range(6) if i != q][: 5 - len(better)] for q, v in ids.items())
