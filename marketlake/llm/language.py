@@ -8,7 +8,6 @@ and a temperature fitted on texts kept apart turns scores into probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from marketlake.llm.common import bounded_sample, documents, hash_fold
 from marketlake.llm.linear import Ftrl
 
 BUCKETS = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -135,7 +133,7 @@ def predict_language(model: LanguageModel, text: Column) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         out = []
         for t in texts:
-            if not t or not model.languages or not LETTER.search(t):
+            if not t or not model.languages or not any(map(str.isalpha, t)):
                 out.append((UNKNOWN, 0.0))
                 continue
             p = model.probabilities(t)
