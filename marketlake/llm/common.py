@@ -27,6 +27,11 @@ def land(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def columns_of(df: DataFrame, *leave_out: str) -> list[Column]:
+    """All columns but those named, whatever characters their names hold."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns if c not in leave_out]
+
+
 def hash_fold(doc_id: Column, folds: int) -> Column:
     """``crc32`` of the id's decimal text, modulo ``folds``; -1 for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(-1)).cast("int")

@@ -15,7 +15,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import documents, land
+from marketlake.llm.common import columns_of, documents, land
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BLOCK_WORDS = 64
@@ -166,7 +166,7 @@ def take_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats
     """
     mark = F.xxhash64("doc_id", "text")
     taken = mix_sources(docs, weights, most_repeats).groupBy("mark").agg(F.max(F.struct("taken", "copies", "size", "slots", "first")).alias("mix"))
-    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), mark.alias("mark"))
+    packed = docs.select(F.struct(*columns_of(docs)).alias("doc"), mark.alias("mark"))
     joined = packed.join(taken, "mark").select("doc", "mix.size", "mix.first", F.explode(F.arrays_zip("mix.copies", "mix.slots")).alias("pass"))
     joined = joined.select("doc", "size", "first", F.col("pass.copies").alias("words"), F.col("pass.slots").alias("slot")).where("words > 0")
     joined = joined.repartitionByRange("slot", "first").sortWithinPartitions("slot", "first")

@@ -233,7 +233,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """
     groups = near_duplicates(docs, shingle).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     named = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.join(groups, F.col("doc_id") == F.col("kept_id"), "left_semi").unionByName(docs.where("doc_id is null"))
+    return named.join(groups, named["doc_id"] == groups["kept_id"], "left_semi").union(docs.where("doc_id is null"))
 
 
 def group_documents(spark: SparkSession, table_dir: str) -> DataFrame:

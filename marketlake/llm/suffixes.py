@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketlake.llm.common import documents, land
+from marketlake.llm.common import columns_of, documents, land
 
 LENGTH = 200
 GRAM = 32
@@ -293,11 +294,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     empty. All copies of a passage go, also those in repeated rows.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("doc"), F.xxhash64("doc_id", "text").alias("mark"), text.alias("bytes"))
+    rows = docs.select(F.struct(*columns_of(docs, "text")).alias("doc"), F.xxhash64("doc_id", "text").alias("mark"), text.alias("bytes"))
     spans = repeated_spans(rows.select("mark", "bytes"))
     joined = rows.join(spans.hint("shuffle_hash"), "mark", "left").select("doc", "bytes", "spans")
-    doc = joined.schema["doc"].dataType.simpleString()
-    return joined.mapInArrow(_trim(1), f"doc {doc}, kept binary, spans array<struct<begin:long,end:long>>")
+    spans = T.ArrayType(T.StructType().add("begin", "long").add("end", "long"))
+    return joined.mapInArrow(_trim(1), T.StructType([joined.schema["doc"]]).add("kept", "binary").add("spans", spans))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -114,6 +114,19 @@ def test_fingerprints_follow_their_definition(docs):
         assert r.fingerprint == f"{bits:016x}"
 
 
+def test_groups_match_brute_force(docs):
+    rows = simhash.near_duplicates(docs).collect()
+    prints = [int(r.fingerprint, 16) for r in rows]
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if (prints[i] ^ prints[j]).bit_count() <= 3 and group[i] != group[j]:
+                group = [group[j] if g == group[i] else g for g in group]
+    smallest = {g: min((r.doc_id for r, h in zip(rows, group, strict=True) if h == g and r.doc_id is not None), default=None) for g in set(group)}
+    assert [r.component_id for r in rows] == [smallest[g] for g in group]
+    assert len(set(group)) < len(rows) - 5
+
+
 def test_one_copy_stays(docs):
     kept = [r.doc_id for r in simhash.keep_one_of_each(docs).collect()]
     assert 7 in kept and not set(range(60, 65)) & set(kept)
@@ -139,6 +152,31 @@ def test_mix_meets_targets(docs):
     assert words == sum(r.taken for r in found)
 
 
+def test_targets_share_out_all_words(docs):
+    found = dict({(r.source_size, r.target) for r in mixing.mix_sources(docs).collect()})
+    sizes = defaultdict(int)
+    for r in docs.collect():
+        sizes[r.source] += len((r.text or "").encode().split())
+    weight = {s: 1 + i % 3 for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    target, free, rest = {}, set(sizes), float(sum(sizes.values()))
+    while free:
+        share = {s: rest * weight[s] / sum(weight[f] for f in free) for s in free}
+        over = {s for s in free if share[s] > 3 * sizes[s]}
+        target |= {s: 3.0 * sizes[s] for s in over} if over else share
+        rest -= sum(3 * sizes[s] for s in over)
+        free = free - over if over else set()
+    assert found == pytest.approx({sizes[s]: target[s] for s in sizes})
+
+
+def test_stages_take_any_column_names(spark, docs):
+    for c in ("kept_id", "extra col", "a.b", "a`b"):
+        docs = docs.withColumn(c, docs.source)
+    for stage in (simhash.keep_one_of_each, suffixes.without_repeats, mixing.take_mix):
+        found = stage(docs)
+        assert found.columns == docs.columns and found.count() > 40
+    assert packing.pack(docs, packing.byte_tokenizer()).count() > 60
+
+
 def test_every_stretch_of_the_mix_has_the_target_shares(spark):
     data = [(i, f"w{i} " * 40, "abc"[i % 3], None, None) for i in range(1500)]
     order = [(r.doc_id, r.source) for r in mixing.take_mix(spark.createDataFrame(data, SCHEMA).repartition(3)).collect()]
@@ -195,14 +233,18 @@ def test_chosen_ends_cost_least():
         ends = np.unique(np.append(random.integers(1, 60, 25), 60))
         ends = np.unique(np.append(ends, np.arange(7, 60, 7)))
         penalty = random.integers(0, 4, len(ends)).astype(float)
-        longest, best = 16, {0: 0.0}
-        for e, p in zip(ends.tolist(), penalty, strict=True):
-            best[e] = p + min(best[b] + longest - (e - b) for b in best if 0 < e - b <= longest)
+        longest, price = 16, dict(zip(ends.tolist(), penalty.tolist(), strict=True))
+
+        def cost(begin: int, end: int) -> float:
+            size = end - begin
+            unpadded = size & (size - 1) == 0 and end >= 60 - longest  # a power of two, where the tokens run out
+            return price[end] + (0 if unpadded else longest - size)
+
+        best = {0: 0.0}
+        for e in price:
+            best[e] = min(best[b] + cost(b, e) for b in best if 0 < e - b <= longest)
         chosen = packing.choose_ends(ends, penalty, longest)
-        cost = sum(penalty[np.searchsorted(ends, e)] + longest - (e - b) for b, e in zip([0, *chosen], chosen, strict=False))
-        # unpadded powers of two at the end can only lower the cost
-        last = chosen[-1] - ([0, *chosen][-2])
-        assert cost <= best[60] or last & (last - 1) == 0 or len(chosen) > 1
+        assert chosen[-1] == 60 and sum(cost(b, e) for b, e in zip([0, *chosen], chosen, strict=False)) == best[60]
 
 
 def test_best_candidates_keep_ties_by_id():
