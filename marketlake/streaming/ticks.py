@@ -229,18 +229,19 @@ def latest_price_serving(
     return w.start()
 
 
-RUNNING_VWAP = T.StructType(
+COUNTED_TICKS = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
         T.StructField("total_volume", T.LongType()),
         T.StructField("notional", T.DoubleType()),
         T.StructField("trades", T.LongType()),
+        T.StructField("seqs", T.ArrayType(T.LongType())),
         T.StructField("trade_date", T.DateType()),
     ]
 )
 
-
-COUNTED_TICK = T.StructType([f for f in TICK.fields if f.name in ("seq", "ticker", "trade_date", "volume", "averagePrice")])
+# The feed numbers of a ticker's ticks are listed in rows of at most this many.
+SEQS_PER_ROW = 1 << 18
 
 
 def running_vwap_serving(
@@ -248,35 +249,33 @@ def running_vwap_serving(
 ) -> StreamingQuery:
     """Keep a serving table of running volume, notional and trades per ticker and day.
 
-    Every tick counts once, however late or out of order it or a copy of it arrives. Beside the
-    totals, the ticks counted so far are stored by trade date. A micro-batch appends those of its
-    ticks whose ``seq`` isn't stored yet, then sums the stored ticks of its dates anew. Both steps
-    depend on stored rows alone, so a replayed batch, or a new checkpoint over the same table,
-    changes nothing. The cost of a batch follows the trade dates in it.
+    Every tick counts once, however late or out of order it or a copy of it arrives. A micro-batch adds
+    the sums of its ticks, each beside the list of the ``seq`` numbers in it, and leaves out ticks that
+    are listed already. As a sum and its list are one row, a replayed batch, a batch that was stored in
+    part, or a new checkpoint over the same table counts nothing twice. Of earlier batches only the lists
+    of the same trade dates are read.
     """
-    totals = PartitionedTable(spark, f"{table_path}/totals", RUNNING_VWAP, "trade_date")
-    counted = PartitionedTable(spark, f"{table_path}/ticks", COUNTED_TICK, "trade_date")
+    counted = PartitionedTable(spark, table_path, COUNTED_TICKS, "trade_date")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            days = batch.select("trade_date").distinct()
-            known = counted.read().join(days, "trade_date", "left_semi").select("trade_date", "seq")
-            counted.append(batch.dropDuplicates(["trade_date", "seq"]).join(known, ["trade_date", "seq"], "left_anti"))
-
-            def rule(_: DataFrame, touched: DataFrame) -> DataFrame:
-                return counted.read().join(touched, "trade_date", "left_semi").groupBy("ticker", "trade_date").agg(
-                    F.sum("volume").alias("total_volume"),
-                    F.sum(F.col("averagePrice") * F.col("volume")).alias("notional"),
-                    F.count("*").alias("trades"),
-                )
-
-            totals.upsert(days, rule)
+            stored = counted.read().select("trade_date", "seqs").join(batch.select("trade_date").distinct(), "trade_date", "left_semi")
+            known = stored.select("trade_date", F.explode("seqs").alias("seq"))
+            new = batch.dropDuplicates(["trade_date", "seq"]).join(known, ["trade_date", "seq"], "left_anti")
+            sums = new.groupBy("ticker", "trade_date", F.floor(F.col("seq") / SEQS_PER_ROW)).agg(
+                F.sum("volume").alias("total_volume"),
+                F.sum(F.col("averagePrice") * F.col("volume")).alias("notional"),
+                F.count("*").alias("trades"),
+                F.collect_list("seq").alias("seqs"),
+            )
+            counted.append(sums)
         finally:
             batch.unpersist()
 
     usable = ticks.filter(F.col("averagePrice").isNotNull() & F.col("volume").isNotNull())
-    w = usable.select(*COUNTED_TICK.fieldNames()).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    columns = ["seq", "ticker", "trade_date", "volume", "averagePrice"]
+    w = usable.select(*columns).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     if trigger_once:
         w = w.trigger(availableNow=True)
     return w.start()
@@ -284,14 +283,11 @@ def running_vwap_serving(
 
 def read_running_vwap(spark: SparkSession, table_path: str) -> DataFrame:
     """The current running VWAP per ticker and day from the serving table."""
-    t = PartitionedTable(spark, f"{table_path}/totals", RUNNING_VWAP, "trade_date").read()
-    return t.select(
-        "ticker",
-        "trade_date",
-        "total_volume",
-        F.try_divide(F.col("notional"), F.col("total_volume").cast("double")).alias("vwap"),
-        "trades",
+    sums = PartitionedTable(spark, table_path, COUNTED_TICKS, "trade_date").read().groupBy("ticker", "trade_date").agg(
+        F.sum("total_volume").alias("total_volume"), F.sum("notional").alias("notional"), F.sum("trades").alias("trades")
     )
+    vwap = F.try_divide(F.col("notional"), F.col("total_volume").cast("double")).alias("vwap")
+    return sums.select("ticker", "trade_date", "total_volume", vwap, "trades")
 
 
 def read_latest_price(spark: SparkSession, table_path: str) -> DataFrame:
