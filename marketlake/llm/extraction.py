@@ -29,23 +29,58 @@ ARTICLE = [
     "article", "main", "main article", "div .content", "div .main .content", "div .post .body", "div .post .content", "div .article .text",
     "div .article .body", "div .entry .content", "section .story", "div .story .text", "td .content", "section .article", "div .page .text", "div",
 ]
-ARTICLE_TEXT = ["p"] * 12 + ["h2", "h3", "ul li", "ol li", "blockquote p", "blockquote", "pre", "table tr td", "figure figcaption", "div", "dl dd", ""]
+ARTICLE_TEXT = [
+    "p"] * 12 + ["h2", "h3", "ul li", "ol li", "blockquote p", "blockquote", "pre", "table tr td", "figure figcaption",
+    "div", "dl dd", "",
+]
 # The same for parts that don't belong to it.
 OTHER = {
-    "menu": ["nav ul li", "nav", "div .menu ul li", "ul .nav li", "div .navigation ul li", "div .breadcrumb", "div .breadcrumbs ul li", "div .pagination", "ul li", "div .navbar", "menu li"],
-    "header": ["header", "header h1", "div .header", "div .site .header h1", "div .masthead", "div .top .bar", "header p", "div .logo"],
-    "footer": ["footer", "footer p", "div .footer", "div .footer p", "div .copyright", "div .site .info", "div .bottom", "div .legal"],
-    "sidebar": ["aside", "aside p", "aside ul li", "div .sidebar", "div .sidebar p", "div .related ul li", "div .related h3", "div .widget", "div .recent .posts li", "div .side", "section .recommended p"],
-    "notice": ["div .notice", "div .notice p", "div .cookie", "div .cookie .banner p", "div .cookies", "div .consent", "div .alert", "div .popup", "div .modal p", "div .gdpr", "p .notice", "dialog", "noscript", "div .message", "div .paywall"],
-    "advert": ["div .ad", "div .ads", "div .advert", "div .advertisement p", "div .sponsored", "div .sponsor", "div .promo", "div .promotion p", "div .banner", "aside .ad", "ins", "section .ad p"],
-    "form": ["form", "form p", "form label", "form button", "form select option", "form textarea", "div .newsletter", "div .newsletter p", "div .subscribe", "div .login", "div .search", "div .signup form", "button", "fieldset legend"],
+    "menu": [
+        "nav ul li", "nav", "div .menu ul li", "ul .nav li", "div .navigation ul li", "div .breadcrumb",
+        "div .breadcrumbs ul li", "div .pagination", "ul li", "div .navbar", "menu li",
+    ],
+    "header": [
+        "header", "header h1", "div .header", "div .site .header h1", "div .masthead", "div .top .bar", "header p",
+        "div .logo",
+    ],
+    "footer": [
+        "footer", "footer p", "div .footer", "div .footer p", "div .copyright", "div .site .info", "div .bottom",
+        "div .legal",
+    ],
+    "sidebar": [
+        "aside", "aside p", "aside ul li", "div .sidebar", "div .sidebar p", "div .related ul li", "div .related h3",
+        "div .widget", "div .recent .posts li", "div .side", "section .recommended p",
+    ],
+    "notice": [
+        "div .notice", "div .notice p", "div .cookie", "div .cookie .banner p", "div .cookies", "div .consent",
+        "div .alert", "div .popup", "div .modal p", "div .gdpr", "p .notice", "dialog", "noscript", "div .message",
+        "div .paywall",
+    ],
+    "advert": [
+        "div .ad", "div .ads", "div .advert", "div .advertisement p", "div .sponsored", "div .sponsor", "div .promo",
+        "div .promotion p", "div .banner", "aside .ad", "ins", "section .ad p",
+    ],
+    "form": [
+        "form", "form p", "form label", "form button", "form select option", "form textarea", "div .newsletter",
+        "div .newsletter p", "div .subscribe", "div .login", "div .search", "div .signup form", "button", "fieldset legend",
+    ],
     "share": ["div .share", "div .social", "ul .share li", "div .tags", "div .toolbar"],
-    "comments": ["section .comments p", "section .comments h2", "div .comments", "div .comments div .comment p", "div .comment", "ol .comment .list li", "ul .comments li p", "div .discussion p", "div .disqus", "div .replies p", "div .reply", "div .responses p", "article .comment p", "div .reviews p", "section .comments article p"],
+    "comments": [
+        "section .comments p", "section .comments h2", "div .comments", "div .comments div .comment p", "div .comment",
+        "ol .comment .list li", "ul .comments li p", "div .discussion p", "div .disqus", "div .replies p", "div .reply",
+        "div .responses p", "article .comment p", "div .reviews p", "section .comments article p",
+    ],
 }
 # Names without a meaning for the purpose of a part.
-DECORATION = ["div .container", "div .wrapper", "div .page", "div .row", "div .col", "div .site", "div .root", "div .app", "div .inner", "div .clearfix", "section", "div .layout", "div"]
+DECORATION = [
+    "div .container", "div .wrapper", "div .page", "div .row", "div .col", "div .site", "div .root", "div .app",
+    "div .inner", "div .clearfix", "section", "div .layout", "div",
+]
 PHRASES = {
-    "notice": ["We use cookies to improve your experience.", "Accept all cookies", "This site uses cookies", "Please enable JavaScript to continue."],
+    "notice": [
+        "We use cookies to improve your experience.", "Accept all cookies", "This site uses cookies",
+        "Please enable JavaScript to continue.",
+    ],
     "advert": ["Advertisement", "Sponsored", "Buy now", "Anzeige", "Publicité"],
     "form": ["Subscribe to our newsletter", "Your email address", "Search", "Log in", "Submit", "Send"],
     "comments": ["Comments", "Leave a reply", "Reply", "3 comments", "Kommentare", "Commentaires"],
