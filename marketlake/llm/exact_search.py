@@ -1,9 +1,10 @@
 """Exact top-k inner products with norm-sorted candidates and rotated partial sums.
 
 Within each block the candidates are taken in order of descending length. A singular value
-decomposition rotates the vectors so that the first few components hold most of their length.
-The sum over those components plus the product of the remaining lengths (Cauchy-Schwarz) bounds
-a score from above; only pairs whose bound reaches the query's current k-th score are computed.
+decomposition rotates the vectors so that the first components hold most of their length. Partial
+sums grow by blocks of components, as matrix products. A partial sum plus the product of the
+remaining lengths (Cauchy-Schwarz) bounds a score from above; only pairs whose bound still
+reaches the query's current k-th score in the end are computed in whole numbers.
 """
 
 from __future__ import annotations
@@ -15,6 +16,30 @@ from pyspark.sql import functions as F
 from marketlake.llm.vectors import TopK, search_blocks, usable
 
 CHUNK = 512
+BLOCKS = 4  # of components
+
+
+def possible_pairs(asked: np.ndarray, turned: np.ndarray, own: np.ndarray, least: np.ndarray, k: int, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a query and a candidate whose score may reach both ``least`` and the ``k`` highest here.
+
+    ``own`` marks pairs to leave out; ``slack`` is each query's allowance for rounding.
+    """
+    width, members = turned.shape[1], np.arange(len(turned))
+    least = (least - slack)[:, None]
+    partial = np.where(own, -np.inf, 0.0)
+    step = -(-width // BLOCKS)
+    for start in range(0, width, step):
+        end = start + step
+        partial += asked[:, start:end] @ turned[members, start:end].T
+        if end < width and np.isfinite(least).any():
+            rest = np.outer(np.linalg.norm(asked[:, end:], axis=1), np.linalg.norm(turned[members, end:], axis=1))
+            wanted = (partial + rest >= least).any(axis=0)
+            members, partial = members[wanted], partial[:, wanted]
+    if len(members) > k and not np.isfinite(least).all():
+        highest = np.partition(partial, len(members) - k, axis=1)[:, len(members) - k]
+        least = np.maximum(least, (highest - 2 * slack)[:, None])
+    row, column = np.nonzero((partial >= least) & np.isfinite(partial))
+    return row, members[column]
 
 
 def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> TopK:
@@ -23,11 +48,9 @@ def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
     length = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
     order = np.argsort(-length, kind="stable")
     ids, vectors, length = ids[order], vectors[order], length[order]
-    _, axes = np.linalg.eigh(vectors.T.astype(float) @ vectors.astype(float))
-    head = max(1, vectors.shape[1] // 4)
-    turned, asked = vectors @ axes[:, ::-1], queries @ axes[:, ::-1]
-    rest = np.sqrt((turned[:, head:] ** 2).sum(axis=1))
-    asked_rest = np.sqrt((asked[:, head:] ** 2).sum(axis=1))
+    real = vectors.astype(float)
+    _, axes = np.linalg.eigh(real.T @ real)
+    turned, asked = real @ axes[:, ::-1], queries.astype(float) @ axes[:, ::-1]
     asked_length = np.sqrt((asked**2).sum(axis=1))
     slack = 1e-9 * asked_length * (length[0] if len(length) else 0) + 1e-6  # for rounding
     for start in range(0, len(ids), CHUNK):
@@ -35,11 +58,9 @@ def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
         live = np.flatnonzero(asked_length * length[start] + slack >= best.least)
         if not len(live):
             break
-        bound = asked[live, :head] @ turned[part, :head].T + np.outer(asked_rest[live], rest[part])
-        row, column = np.nonzero(bound + slack[live, None] >= best.least[live, None])
+        own = query_ids[live, None] == ids[part]
+        row, column = possible_pairs(asked[live], turned[part], own, best.least[live], k, slack[live])
         row, column = live[row], column + start
-        other = query_ids[row] != ids[column]
-        row, column = row[other], column[other]
         for few in range(0, len(row), 200_000):
             r, c = row[few : few + 200_000], column[few : few + 200_000]
             best.add(r, ids[c], np.einsum("ij,ij->i", queries[r], vectors[c]))

@@ -38,6 +38,18 @@ def test_exact_search_matches_brute_force(table):
     assert {tuple(r) for r in found.collect()} == want
 
 
+@pytest.mark.parametrize("same_length", [True, False])
+def test_few_pairs_are_left_to_compute(same_length):
+    random = np.random.default_rng(2)
+    rows = random.standard_normal((4000, 32))
+    rows *= 1 / np.linalg.norm(rows, axis=1, keepdims=True) if same_length else random.exponential(size=(4000, 1))
+    asked = rows[:50]
+    score = asked @ rows.T
+    least = np.sort(score, axis=1)[:, -5]
+    row, column = exact_search.possible_pairs(asked, rows, np.zeros(score.shape, bool), least, 5, np.full(50, 1e-9))
+    assert set(zip(row, column, strict=True)) == set(zip(*np.nonzero(score >= least[:, None] - 1e-10), strict=True))
+
+
 def test_neighbour_recall(table):
     ids, rows = usable(table, zero=False)
     found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()
