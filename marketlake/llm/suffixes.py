@@ -4,6 +4,8 @@ A passage of ``LENGTH`` bytes belongs to the smallest hash among its groups of `
 Equal passages have the same one, wherever they stand. So each text falls into segments, runs of
 passages with the same smallest hash, and only segments whose hash is chosen at two places can
 hold a repeat. Each different segment of these is sorted once, with the number of its places.
+Where very many different segments share a hash, as near copies of one passage do, they are cut
+further, into runs of passages with the same bytes around that group.
 
 The suffix arrays are built in two stages: suffixes smaller than their successors are sorted
 directly, and scans over the buckets of first bytes bring the others into order. Common prefixes
@@ -26,8 +28,12 @@ LENGTH = 200
 GRAM = 32
 WIDTH = LENGTH - GRAM + 1  # groups in a passage
 BASE = 0x9E3779B97F4A7C15
-# Bytes of segments that are sorted together; a larger group of one hash is sorted as a whole.
+# Bytes of segments that are sorted together; a larger group of one hash is cut further.
 SORTED_BYTES = 1 << 20
+# How many bytes fewer than a passage has, plus one, must be equal after each further cut.
+CUTS = (32, 8, 1)
+# Two hashes that tell rows apart.
+MARKS = ["mark", "second_mark"]
 
 _powers = np.ones((2, 1), dtype=np.uint64)
 
@@ -54,18 +60,24 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return pick(behind[:full], ahead[width - 1 : width - 1 + full])
 
 
-def smallest_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each group of ``GRAM`` bytes, and the smallest one of each passage; empty for short texts."""
+def window_hashes(text: bytes, width: int) -> np.ndarray:
+    """The hash of each ``width`` bytes in a row."""
     b = np.frombuffer(text, dtype=np.uint8)
-    if len(b) < LENGTH:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
     up, down = _base_powers(len(b) + 1)
     sums = np.zeros(len(b) + 1, dtype=np.uint64)
     np.cumsum((b + np.uint64(1)) * up[: len(b)], out=sums[1:])
-    grams = (sums[GRAM:] - sums[:-GRAM]) * down[: len(b) - GRAM + 1]
-    grams ^= grams >> np.uint64(32)
-    grams *= np.uint64(0xD6E8FEB86659FD93)
-    grams ^= grams >> np.uint64(32)
+    hashes = (sums[width:] - sums[:-width]) * down[: len(b) - width + 1]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def smallest_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each group of ``GRAM`` bytes, and the smallest one of each passage; empty for short texts."""
+    if len(text) < LENGTH:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    grams = window_hashes(text, GRAM)
     return grams, _sliding(np.minimum, grams, WIDTH)
 
 
@@ -79,11 +91,36 @@ def chosen_hashes(text: bytes) -> np.ndarray:
     return grams[grams == highest].view(np.int64)
 
 
+def equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of equal keys; runs are cut after ``WIDTH`` keys."""
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    count = np.diff(np.append(first, len(keys)))
+    parts = -(-count // WIDTH)
+    within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first = np.repeat(first, parts) + within * WIDTH
+    return first, np.diff(np.append(first, len(keys)))
+
+
 def segment_starts(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The segments of a text: smallest hash, first passage start and number of passages."""
     least = smallest_hashes(text)[1].view(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]])[: len(least)])
-    return least[first], first, np.diff(np.append(first, len(least)))
+    first, count = equal_runs(least)
+    return least[first], first, count
+
+
+def finer_starts(segment: bytes, cut: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A segment's runs of passages with the same core: hash of the core, first passage start and number of passages.
+
+    A passage's core has ``cut`` - 1 bytes less. Where it starts depends on the place of the smallest
+    hash in the passage, so that neighbouring passages share it and equal ones have the same.
+    """
+    grams, least = smallest_hashes(segment)
+    start = np.arange(len(least))
+    chosen = np.flatnonzero(grams == least[0])
+    core = start + (chosen[np.searchsorted(chosen, start)] - start) % cut
+    keys = window_hashes(segment, LENGTH - cut + 1)[core].view(np.int64)
+    first, count = equal_runs(keys)
+    return keys[first], first, count
 
 
 def sort_suffixes(text: bytes, begins: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -186,21 +223,24 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(least), pa.array(times)], ["least", "times"])
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def content_hashes(text: bytes, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each segment."""
     from xxhash import xxh3_64_intdigest
 
+    ends = (first + count + LENGTH - 1).tolist()
+    return np.array([xxh3_64_intdigest(text[a:z]) for a, z in zip(first.tolist(), ends, strict=True)], dtype=np.uint64).view(np.int64)
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns: list[list[np.ndarray]] = [[] for _ in range(5)]
-        for mark, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+        for row, text in enumerate(batch.column("bytes")):
             text = text.as_py()
             least, first, count = segment_starts(text)
-            ends = (first + count + LENGTH - 1).tolist()
-            content = [xxh3_64_intdigest(text[a:z]) for a, z in zip(first.tolist(), ends, strict=True)]
-            content = np.array(content, dtype=np.uint64).view(np.int64)
-            for column, values in zip(columns, (np.full(len(first), mark), least, content, first, count), strict=True):
+            for column, values in zip(columns, (np.full(len(first), row), least, content_hashes(text, first, count), first, count), strict=True):
                 column.append(values)
-        arrays = [pa.array(np.concatenate([*c, np.empty(0, np.int64)]).astype(np.int64)) for c in columns]
-        yield pa.RecordBatch.from_arrays(arrays, ["mark", "least", "content", "first", "passages"])
+        row, *found = [pa.array(np.concatenate([*c, np.empty(0, np.int64)]).astype(np.int64)) for c in columns]
+        yield pa.RecordBatch.from_arrays([*(batch.column(m).take(row) for m in MARKS), *found], [*MARKS, "least", "content", "first", "passages"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,6 +254,23 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["least", "content", "places", "segment"])
 
 
+def _cut_finer(cut: int):
+    """Cut segments into runs of passages with the same core; ``whole`` names the segment that a run is from."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for least, content, places, segment in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                keys, first, count = finer_starts(segment, cut)
+                found = zip(keys.tolist(), content_hashes(segment, first, count).tolist(), first.tolist(), count.tolist(), strict=True)
+                rows += [(least, content, a, key, own, places, segment[a : a + n + LENGTH - 1]) for key, own, a, n in found]
+            if rows:
+                names = ["whole_least", "whole_content", "first", "least", "content", "places", "segment"]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names)
+
+    return pieces
+
+
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort segments, which arrive in the order of their smallest hash, in groups of whole hashes."""
     held: list[tuple[int, int, int, bytes]] = []
@@ -227,6 +284,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if held and row[:2] == held[-1][:2]:
+                continue  # cut out of another row with the same text
             if size > SORTED_BYTES and row[0] != held[-1][0]:
                 yield flush()
                 held, size = [], 0
@@ -236,31 +295,52 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield flush()
 
 
+def repeats_in(segments: DataFrame, cuts: tuple[int, ...] = CUTS) -> DataFrame:
+    """The repeated runs of bytes, ``begin`` to ``end``, in each segment, named by ``least`` and ``content``.
+
+    Takes these two, ``places`` and the ``segment`` itself. Segments with the same ``least`` are
+    sorted together, if they are few; more are cut finer by each of ``cuts`` in turn. After the
+    last one, only equal passages are left together.
+    """
+    found = "least long, content long, begin long, end long"
+    large = segments.groupBy("least").agg(F.sum(F.length("segment")).alias("size")).where(F.col("size") > SORTED_BYTES)
+    large = land(large.select("least"), "large-groups") if cuts else None
+    divided = large is not None and not large.isEmpty()
+    small = segments.join(large, "least", "left_anti").select(segments.columns) if divided else segments
+    repeats = land(small.repartition("least").sortWithinPartitions("least", "content").mapInArrow(_find_repeats, found), "repeats")
+    if not divided:
+        return repeats
+    schema = "whole_least long, whole_content long, first long, least long, content long, places long, segment binary"
+    pieces = segments.join(large, "least", "left_semi").select(segments.columns).mapInArrow(_cut_finer(cuts[0]), schema)
+    pieces = land(pieces, "pieces")
+    different = pieces.groupBy("least", "content").agg(F.sum("places").alias("places"), F.first("segment").alias("segment"))
+    inner = pieces.drop("places", "segment").join(repeats_in(land(different, "different-pieces"), cuts[1:]), ["least", "content"])
+    return repeats.union(inner.select("whole_least", "whole_content", F.col("first") + F.col("begin"), F.col("first") + F.col("end")))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """For each text with repeated passages, its ``mark`` and ``spans`` of bytes that they cover (may overlap).
+    """For each text with repeated passages, its ``MARKS`` and the ``spans`` of bytes that they cover (may overlap).
 
-    ``docs`` has ``mark``, which tells rows apart, and ``bytes``. Rows with the same mark hold the
+    ``docs`` has ``MARKS``, which tell rows apart, and ``bytes``. Rows with the same marks hold the
     same text; each counts as a place of its own.
     """
     texts = docs.where(F.length("bytes") >= LENGTH)
     hashes = texts.select("bytes").mapInArrow(_hashes, "least long, times long")
     shared = land(hashes.groupBy("least").agg(F.sum("times").alias("times")).where("times > 1").select("least"), "hashes")
-    segments = texts.select("mark", "bytes").mapInArrow(_segments, "mark long, least long, content long, first long, passages long")
+    schema = "mark long, second_mark long, least long, content long, first long, passages long"
+    segments = texts.select(*MARKS, "bytes").mapInArrow(_segments, schema)
     segments = land(segments.join(shared, "least"), "segments")
     different = segments.groupBy("least", "content").agg(
-        F.count("*").alias("places"), F.min(F.struct("mark", "first", "passages")).alias("one")
+        F.count("*").alias("places"), F.min(F.struct(*MARKS, "first", "passages")).alias("one")
     )
-    wanted = different.groupBy("one.mark").agg(
+    wanted = different.groupBy(*[F.col(f"one.{m}") for m in MARKS]).agg(
         F.collect_list(F.struct("least", "content", "places", "one.first", "one.passages")).alias("wanted")
     )
-    held = texts.select("mark", "bytes").join(wanted.hint("shuffle_hash"), "mark").select("mark", "bytes", "wanted")
-    held = held.select("bytes", "wanted").mapInArrow(_cut_out, "least long, content long, places long, segment binary")
-    # rows that repeat a mark cut out the same segments again
-    held = held.repartition("least").sortWithinPartitions("least", "content")
-    repeats = land(held.mapInArrow(_find_repeats, "least long, content long, begin long, end long"), "repeats")
-    spans = segments.join(repeats, ["least", "content"])
+    held = texts.select(*MARKS, "bytes").join(wanted.hint("shuffle_hash"), MARKS).select("bytes", "wanted")
+    held = land(held.mapInArrow(_cut_out, "least long, content long, places long, segment binary"), "different-segments")
+    spans = segments.join(repeats_in(held), ["least", "content"])
     span = F.struct((F.col("first") + F.col("begin")).alias("begin"), (F.col("first") + F.col("end")).alias("end"))
-    return spans.groupBy("mark").agg(F.collect_set(span).alias("spans"))
+    return spans.groupBy(*MARKS).agg(F.collect_set(span).alias("spans"))
 
 
 def _trim(columns: int):
@@ -294,9 +374,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     empty. All copies of a passage go, also those in repeated rows.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = docs.select(F.struct(*columns_of(docs, "text")).alias("doc"), F.xxhash64("doc_id", "text").alias("mark"), text.alias("bytes"))
-    spans = repeated_spans(rows.select("mark", "bytes"))
-    joined = rows.join(spans.hint("shuffle_hash"), "mark", "left").select("doc", "bytes", "spans")
+    marks = [F.xxhash64("doc_id", "text").alias(MARKS[0]), F.xxhash64("text", "doc_id").alias(MARKS[1])]
+    rows = docs.select(F.struct(*columns_of(docs, "text")).alias("doc"), *marks, text.alias("bytes"))
+    spans = repeated_spans(rows.select(*MARKS, "bytes"))
+    joined = rows.join(spans.hint("shuffle_hash"), MARKS, "left").select("doc", "bytes", "spans")
     spans = T.ArrayType(T.StructType().add("begin", "long").add("end", "long"))
     return joined.mapInArrow(_trim(1), T.StructType([joined.schema["doc"]]).add("kept", "binary").add("spans", spans))
 

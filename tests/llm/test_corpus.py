@@ -42,7 +42,7 @@ def test_all_operators_take_an_empty_table(empty):
     assert packing.pack(empty, packing.byte_tokenizer()).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs):
+def check_repeats(docs):
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     times = Counter(t[i : i + 200] for _, t in texts for i in range(len(t) - 199))
     want = Counter()
@@ -54,9 +54,44 @@ def test_repeated_passages_match_brute_force(docs):
         want[doc, bytes(np.frombuffer(t, np.uint8)[~gone])] += 1
     found = suffixes.remove_repeats(docs).collect()
     assert Counter((r.doc.doc_id, bytes(r.kept)) for r in found) == want
+
+
+def test_repeated_passages_match_brute_force(docs):
+    check_repeats(docs)
     assert suffixes.without_repeats(docs).columns == docs.columns
 
 
+def test_repeats_among_many_near_copies_match_brute_force(spark, docs, monkeypatch):
+    random = np.random.default_rng(8)
+    passage = random.choice(list("abcdefgh "), 420)
+    copies = []
+    for i in range(600):
+        copy = passage.copy()
+        copy[random.integers(0, 420, i % 4)] = "Z"
+        copies.append((1000 + i, "".join(copy[random.integers(0, 60) :]) + str(i)))
+    copies += [(2000 + i, " " * int(n)) for i, n in enumerate(random.integers(150, 5000, 20))]
+    monkeypatch.setattr(suffixes, "SORTED_BYTES", 3000)
+    check_repeats(docs.select("doc_id", "text").union(spark.createDataFrame(copies, "doc_id long, text string")))
+
+
+def test_finer_groups_of_near_copies_are_small():
+    random = np.random.default_rng(9)
+    passage = random.integers(97, 123, 368).astype(np.uint8)
+    segments = set()
+    for _ in range(3000):
+        copy = passage.copy()
+        copy[random.integers(0, 368, 3)] = random.integers(65, 91, 3)
+        text = copy.tobytes()
+        segments |= {(int(h), text[a : a + n + 199]) for h, a, n in zip(*suffixes.segment_starts(text), strict=True)}
+    whole = Counter(h for h, _ in segments).most_common(1)[0]
+    finer = defaultdict(set)
+    for h, segment in segments:
+        if h == whole[0]:
+            for key, a, n in zip(*suffixes.finer_starts(segment, 8), strict=True):
+                finer[int(key)].add(segment[a : a + n + 199])
+    assert max(map(len, finer.values())) < whole[1] / 10
+
+
 def test_every_near_fingerprint_is_linked(spark):
     random = np.random.default_rng(4)
     centres = random.integers(-(2**63), 2**63 - 1, 300)
