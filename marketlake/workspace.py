@@ -40,6 +40,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the same run got from ``run_dir``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def landed(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` as stored in a fresh shared folder, which is deleted after the block.
@@ -50,5 +56,4 @@ def landed(df: DataFrame, name: str) -> Iterator[DataFrame]:
     path = run_dir(spark, name)
     df.write.parquet(path)
     yield spark.read.schema(df.schema).parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    delete_folder(spark, path)
