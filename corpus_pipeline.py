@@ -6,10 +6,12 @@ and returns a DataFrame that is stored before the next stage reads it.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import documents, land
+from marketlake.llm.common import documents, run_stages
 from marketlake.llm.mixing import take_mix
 from marketlake.llm.packing import byte_tokenizer, pack
 from marketlake.llm.simhash import keep_one_of_each
@@ -61,7 +63,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages over the documents of a table folder."""
-    docs = documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = land(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    stages = [(name.replace(" ", "-"), partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(documents(spark, sf_dir), stages)

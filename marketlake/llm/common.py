@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.workspace import run_dir
+from marketlake.workspace import delete_folder, run_dir
+
+_landed: ContextVar[list[str] | None] = ContextVar("landed", default=None)
 
 
 def documents(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -24,9 +27,28 @@ def land(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.parquet(path)
+    if (paths := _landed.get()) is not None:
+        paths.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def run_stages(docs: DataFrame, stages: list[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """The result of ``stages``, each landed under its name before the next one reads it.
+
+    Once a stage is stored, all that was landed before it in this run is deleted.
+    """
+    paths: list[str] = []
+    outer = _landed.set(paths)
+    try:
+        for name, stage in stages:
+            docs = land(stage(docs), name)
+            while len(paths) > 1:
+                delete_folder(docs.sparkSession, paths.pop(0))
+    finally:
+        _landed.reset(outer)
+    return docs
+
+
 def columns_of(df: DataFrame, *leave_out: str) -> list[Column]:
     """All columns but those named, whatever characters their names hold."""
     return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns if c not in leave_out]

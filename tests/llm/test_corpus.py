@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 
 from marketlake.llm import mixing, packing, simhash, suffixes, vectors
+from marketlake.llm.common import run_stages
 from marketlake.llm.components import connected_components
+from marketlake.workspace import shared_dir
 
 SCHEMA = "doc_id long, text string, source string, mark string, spans string"
 
@@ -291,3 +293,14 @@ def test_best_candidates_keep_ties_by_id():
 
 def test_tokenizer_folder_comes_from_the_environment():
     assert packing.byte_tokenizer().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_stages_leave_only_the_last_result(spark, docs):
+    def folders():
+        return set(os.listdir(shared_dir(spark).removeprefix("file:")))
+
+    before = folders()
+    stages = [("near", simhash.keep_one_of_each), ("passages", suffixes.without_repeats), ("mix", mixing.take_mix)]
+    found = run_stages(docs, stages)
+    assert [name.split("-")[0] for name in folders() - before] == ["mix"]
+    assert found.columns == docs.columns and found.count() > 0
