@@ -108,71 +108,109 @@ def price_paths(clean: DataFrame, min_bars: int = 20) -> DataFrame:
     return series.select("company", F.transform("bars", lambda b: (b["close"] - F.col("mean")) / F.col("spread")).alias("path"))
 
 
-def padded(paths: list[np.ndarray]) -> np.ndarray:
-    out = np.full((len(paths), max(map(len, paths))), np.nan)
-    for row, path in zip(out, paths, strict=True):
-        row[: len(path)] = path
+def padded(paths: list[np.ndarray], margin: int, length: int) -> np.ndarray:
+    """A column per path of at most ``length`` values, filled up with infinity; so are ``margin`` rows on either side."""
+    out = np.full((length + 2 * margin, len(paths)), np.inf)
+    for column, path in enumerate(paths):
+        out[margin : margin + len(path), column] = path
     return out
 
 
-def least_costs(path: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """For each candidate, a cost that no alignment with ``path`` undercuts.
+def least_costs(paths: list[np.ndarray], others: list[np.ndarray], band: int) -> np.ndarray:
+    """For each path and each of ``others``, a cost that no alignment of the two undercuts.
 
-    ``low`` and ``high`` bound the candidate's values that may be paired with each position.
+    The first values are paired, and so are the last ones. Every value between costs at least its distance
+    from the range of those that it may be paired with. ``paths`` come longest first.
     """
-    n = len(path)
-    away = np.fmax(np.fmax(low[:, :n] - path, path - high[:, :n]), 0)
-    return np.nansum(away**2, axis=1)
-
-
-def alignment_costs(path: np.ndarray, others: np.ndarray, lengths: np.ndarray, band: int) -> np.ndarray:
-    """The smallest cost of an alignment with each of ``others``, all at once; infinite if there is none."""
-    n, width = len(path), 2 * band + 1
-    wide = np.pad(others, ((0, 0), (band, band + max(0, n - others.shape[1]))), constant_values=np.nan)
-    before = np.full((len(others), width + 1), np.inf)  # row i - 1 of the costs, around the diagonal
-    before[:, band] = 0.0  # the start, one step before both first positions
-    out = np.full(len(others), np.inf)
-    for i in range(n):
-        step = (wide[:, i : i + width] - path[i]) ** 2
-        now = np.full_like(before, np.inf)
-        for j in range(width):  # position i + j - band of the others
-            reached = np.fmin(before[:, j], before[:, j + 1])
-            if j:
-                reached = np.fmin(reached, now[:, j - 1])
-            now[:, j] = np.where(np.isnan(step[:, j]), np.inf, reached + step[:, j])
-        before = now
-    last = lengths - 1 - (n - 1) + band
-    near = (last >= 0) & (last < width)
-    out[near] = before[near, last[near]]
+    sizes, length = np.array([len(p) for p in paths]), max(map(len, [*paths, *others]))
+    table, wide = padded(paths, 0, length), padded(others, band, length)
+    windows = np.lib.stride_tricks.sliding_window_view(wide, 2 * band + 1, axis=0)
+    low, high = windows.min(axis=2), np.where(np.isinf(windows), -np.inf, windows).max(axis=2)
+    total = np.subtract.outer([p[-1] for p in paths], [o[-1] for o in others]) ** 2
+    low[0] = high[0] = wide[band]
+    for start in range(0, len(paths), 32):  # few enough for the processor's cache
+        some = slice(start, start + 32)
+        away = np.empty_like(total[some])
+        for i in range(length - 1):
+            n = np.count_nonzero(sizes[some] > i + 1)
+            value, part = table[i, some][:n, None], away[:n]
+            np.maximum(value, low[i], out=part)
+            np.minimum(part, high[i], out=part)
+            part -= value
+            part *= part
+            total[some][:n] += part
+    return total
+
+
+def alignment_costs(paths: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, band: int) -> np.ndarray:
+    """The smallest cost of an alignment of each column of ``paths`` with that of ``others``, all at once.
+
+    ``others`` has ``band`` more rows on either side. The sizes differ by ``band`` at most.
+    """
+    width, pairs = 2 * band + 1, np.arange(len(sizes))
+    before, now = np.full((2, width + 1, len(sizes)), np.inf)  # costs up to one position, around the diagonal
+    before[band] = 0.0  # the start, one step before both first positions
+    out = np.empty(len(sizes))
+    for i in range(sizes.max()):
+        step = others[i : i + width] - paths[i]
+        step *= step
+        np.minimum(before[:-1], before[1:], out=now[:-1])
+        now[0] += step[0]
+        for j in range(1, width):  # position i + j - band of the others
+            np.minimum(now[j], now[j - 1], out=now[j])
+            now[j] += step[j]
+        ended = pairs[sizes == i + 1]
+        out[ended] = now[(other_sizes - sizes)[ended] + band, ended]
+        before, now = now, before
     return out
 
 
-def nearest_paths(names: list[str], paths: list[np.ndarray], other_names: list[str], others: list[np.ndarray], k: int, band: int, at_once: int = 64) -> list:
-    """The ``k`` others nearest to each path: name, other name and distance rounded to six decimals."""
-    lengths = np.array([len(o) for o in others])
-    table = padded(others)
-    most = max(table.shape[1], max(map(len, paths)))
-    wide = np.pad(table, ((0, 0), (band, band + most - table.shape[1])), constant_values=np.nan)
-    windows = np.lib.stride_tricks.sliding_window_view(wide, 2 * band + 1, axis=1)
-    low, high = np.fmin.reduce(windows, axis=2), np.fmax.reduce(windows, axis=2)
-    found = []
-    for name, path in zip(names, paths, strict=True):
-        bound = np.sqrt(least_costs(path, low, high))
-        usable = np.flatnonzero(np.abs(lengths - len(path)) <= band)
-        order = usable[np.argsort(bound[usable], kind="stable")]
-        best: list[tuple[float, str]] = []
-        for start in range(0, len(order), at_once):
-            if len(best) == k and bound[order[start]] > best[-1][0] + 1e-6:
-                break
-            part = order[start : start + at_once]
-            distance = np.round(np.sqrt(alignment_costs(path, table[part], lengths[part], band)), 6)
-            best += [(d, other_names[i]) for d, i in zip(distance.tolist(), part, strict=True) if other_names[i] != name and d < np.inf]
-            best = sorted(best)[:k]
-        found += [(name, other, d) for d, other in best]
-    return found
-
-
-def similar_paths(paths: DataFrame, k: int = 5, band: int = 5, query_rows: int = 256, candidate_rows: int = 2048) -> DataFrame:
+def nearest_paths(names: list[str], paths: list[np.ndarray], other_names: list[str], others: list[np.ndarray], k: int, band: int, at_once: int = 1024) -> pd.DataFrame:
+    """The ``k`` others nearest to each path: company, neighbour and distance rounded to six decimals.
+
+    The others with the least bounds are aligned first. Their ``k``-th distance spares all those beyond it.
+    """
+
+    def longest_first(names: list[str], paths: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        order = sorted(range(len(paths)), key=lambda i: -len(paths[i]))
+        return np.array([names[i] for i in order], dtype=object), [paths[i] for i in order], np.array([len(paths[i]) for i in order])
+
+    names, paths, sizes = longest_first(names, paths)
+    other_names, others, other_sizes = longest_first(other_names, others)
+    length = max(sizes[0], other_sizes[0])
+    table, wide = padded(paths, 0, length), padded(others, band, length)
+    bound = np.sqrt(np.maximum(least_costs(paths, others, band), least_costs(others, paths, band).T))
+    bound[np.abs(np.subtract.outer(sizes, other_sizes)) > band] = np.inf
+    itself = pd.Index(other_names).get_indexer(names)
+    bound[np.flatnonzero(itself >= 0), itself[itself >= 0]] = np.inf
+
+    def distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        out = np.empty(len(rows))
+        for start in range(0, len(rows), at_once):
+            r, c = rows[start : start + at_once], columns[start : start + at_once]
+            with np.errstate(invalid="ignore"):  # beyond the end of the shorter paths
+                out[start : start + at_once] = alignment_costs(table[:, r], sizes[r], wide[:, c], other_sizes[c], band)
+        return np.round(np.sqrt(out), 6)
+
+    some = min(4 * k, len(others))
+    chosen = np.argpartition(bound, some - 1, axis=1)[:, :some]
+    rows, places = np.nonzero(np.isfinite(np.take_along_axis(bound, chosen, axis=1)))
+    columns = chosen[rows, places]
+    first = np.full((len(paths), max(some, k)), np.inf)
+    first[rows, places] = distances(rows, columns)
+    most = np.partition(first, k - 1, axis=1)[:, k - 1]
+    bound[rows, columns] = np.inf
+    more_rows, more_columns = np.nonzero((bound <= most[:, None] + 1e-6) & np.isfinite(bound))
+    found = pd.DataFrame({
+        "company": names[np.concatenate([rows, more_rows])],
+        "neighbour": other_names[np.concatenate([columns, more_columns])],
+        "distance": np.concatenate([first[rows, places], distances(more_rows, more_columns)]),
+    })
+    found = found[found.distance <= np.concatenate([most[rows], most[more_rows]])]
+    return found.sort_values(["distance", "neighbour"]).groupby("company").head(k)
+
+
+def similar_paths(paths: DataFrame, k: int = 5, band: int = 5, query_rows: int = 512, candidate_rows: int = 2048) -> DataFrame:
     """For each path the ``k`` others that it aligns with at the smallest cost.
 
     An alignment pairs positions at most ``band`` apart, from both first to both last ones. Blocks of
@@ -192,12 +230,13 @@ def similar_paths(paths: DataFrame, k: int = 5, band: int = 5, query_rows: int =
     others = paths.select("company", "path", block(parts).alias("part"), every(query_parts).alias("query_part"))
 
     def meet(asked: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asked) and len(others):
-            found = nearest_paths(asked.company.tolist(), asked.path.tolist(), others.company.tolist(), others.path.tolist(), k, band)
-        return pd.DataFrame(found, columns=["company", "neighbour", "distance"])
+        if asked.empty or others.empty:
+            return pd.DataFrame(columns=["company", "neighbour", "distance"])
+        return nearest_paths(asked.company.tolist(), asked.path.tolist(), others.company.tolist(), others.path.tolist(), k, band)
 
-    keys = ["query_part", "part"]
+    # Comparing takes long for few bytes, so the blocks are dealt out by their number.
+    keys, tasks = ["query_part", "part"], min(parts * query_parts, 1000)
+    asked, others = asked.repartition(tasks, *keys), others.repartition(tasks, *keys)
     found = asked.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInPandas(meet, "company string, neighbour string, distance double")
     rank = F.row_number().over(Window.partitionBy("company").orderBy("distance", "neighbour"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("company", "rank", "neighbour", "distance")

@@ -70,6 +70,18 @@ def test_similar_paths_match_the_full_comparison(spark):
     assert comovement.similar_paths(table.where("false")).count() == 0
 
 
+def test_paths_are_aligned_many_at_a_time(monkeypatch):
+    random = np.random.default_rng(6)
+    series = [np.cumsum(random.standard_normal(random.integers(20, 30))) for _ in range(120)]
+    names, calls, align = [f"c{i:03d}" for i in range(120)], [], comovement.alignment_costs
+    monkeypatch.setattr(comovement, "alignment_costs", lambda *args: calls.append(1) or align(*args))
+    found = comovement.nearest_paths(names, series, names, series, 3, 5)
+    assert len(calls) < len(names) / 4
+    for i in (0, 7, 119):
+        want = sorted((round(alignment(series[i], o, 5), 6), c) for c, o in zip(names, series, strict=True) if c != names[i])[:3]
+        assert found[found.company == names[i]].neighbour.tolist() == [c for _, c in want]
+
+
 def plain_cuts(values: np.ndarray, strength: float) -> list[int]:
     """The best of all ways to cut a short series."""
     n, penalty = len(values), strength * np.log(len(values)) * values.var()
