@@ -5,9 +5,13 @@ is small next to ticks and bars; joins against it still leave the strategy
 to the planner, which broadcasts it only below the measured-size threshold.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.workspace import run_dir
+
 
 def company_types(instruments: DataFrame) -> DataFrame:
     """One ``(ticker, company_type)`` row per ticker.
@@ -46,15 +50,26 @@ def likely_instruments(values: DataFrame, instruments: DataFrame, max_distance:
 
     Only those at most ``max_distance`` away count; ties all appear. Two texts that near share a text left
     after as many deletions from both, so an equality join on those finds all pairs, and only its
-    matches are measured. Values longer than any such ticker are left out before that.
+    matches are measured. Short rests are shared by very many texts, so each distance is tried only for
+    the texts that have nothing nearer. Values longer than any such ticker are left out before that.
     """
+    spark, base = values.sparkSession, run_dir(values.sparkSession, "likely_instruments")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+
     listed = instruments.where("ticker is not null").select("instrument_id", "ticker", comparable(F.col("ticker")).alias("listed")).distinct()
+    texts = listed.select("listed").distinct()
     longest = listed.agg(F.max(F.length("listed")).alias("longest"))
     asked = values.select("value", comparable(F.col("value")).alias("asked")).distinct().join(F.broadcast(longest))  # one row
-    asked = asked.where(F.length("asked") <= F.col("longest") + max_distance)
-    left = asked.select("value", "asked", F.explode(with_deletions(F.col("asked"), max_distance)).alias("rest"))
-    right = listed.select("*", F.explode(with_deletions(F.col("listed"), max_distance)).alias("rest"))
-    near = left.join(right, "rest").select("value", "instrument_id", "ticker", F.levenshtein("asked", "listed").alias("distance")).distinct()
-    near = near.where(F.col("distance") <= max_distance)
-    least = near.groupBy("value").agg(F.min("distance").alias("distance"))
-    return near.join(least, ["value", "distance"]).select("value", "instrument_id", "ticker", "distance")
+    asked = stored(asked.where(F.length("asked") <= F.col("longest") + max_distance).select("value", "asked"), "asked")
+    left, found = asked.select("asked").distinct(), []
+    for distance in range(max_distance + 1):
+        rests = left.select("asked", F.explode(with_deletions(F.col("asked"), distance)).alias("rest"))
+        pairs = rests.join(texts.select("listed", F.explode(with_deletions(F.col("listed"), distance)).alias("rest")), "rest")
+        near = pairs.where(F.levenshtein("asked", "listed") == distance).select("asked", "listed").distinct()
+        found.append(stored(near.withColumn("distance", F.lit(distance)), f"distance_{distance}"))
+        left = left.join(found[-1], "asked", "left_anti")
+    nearest = reduce(DataFrame.unionByName, found)
+    return asked.join(nearest, "asked").join(listed, "listed").select("value", "instrument_id", "ticker", "distance")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import comovement, direction, regimes
+from marketlake.operators import comovement, direction, instruments, regimes
 from marketlake.operators.equity import close_to_close_returns
 from marketlake.operators.instruments import likely_instruments
 from marketlake.operators.sketches import TickerSketches
@@ -195,3 +195,13 @@ def test_likely_instruments_match_all_pairs(spark):
     table = spark.createDataFrame([(v,) for v in values], "value string")
     found = likely_instruments(table, spark.createDataFrame(listed, "instrument_id long, ticker string"))
     assert {tuple(r) for r in found.collect()} == want
+
+
+def test_only_unmatched_values_are_compared_more_loosely(spark, monkeypatch):
+    tried, levels = [], instruments.with_deletions
+    monkeypatch.setattr(instruments, "with_deletions", lambda text, most: tried.append(most) or levels(text, most))
+    listed = spark.createDataFrame([(1, "ABCD"), (2, "ABCE"), (3, "XYZ")], "instrument_id long, ticker string")
+    values = spark.createDataFrame([("abcd ",), ("ABC",), ("XQQ",), ("QQQQ",)], "value string")
+    found = {tuple(r) for r in likely_instruments(values, listed).collect()}
+    assert found == {("abcd ", 1, "ABCD", 0), ("ABC", 1, "ABCD", 1), ("ABC", 2, "ABCE", 1), ("XQQ", 3, "XYZ", 2)}
+    assert sorted(set(tried)) == [0, 1, 2]
