@@ -218,13 +218,25 @@ def late_ticks(ticks: DataFrame, delay_seconds: int = 600) -> DataFrame:
     )
 
 
+# About the most whole ticks that a task compares at once.
+TICKS_PER_TASK = 300_000
+
+
+def dealt_ticks(ticks: DataFrame, *keys: str) -> DataFrame:
+    """``ticks`` with equal ``keys`` in one task, in as many tasks as their number asks for.
+
+    Grouping by the keys and more columns then needs no other shuffle, and a task's memory doesn't grow with the table.
+    """
+    least = ticks.sparkSession.sparkContext.defaultParallelism
+    return ticks.repartition(max(least, -(-ticks.count() // TICKS_PER_TASK)), *keys)
+
+
 def duplicate_ticks(ticks: DataFrame) -> DataFrame:
     """``seq`` values delivered more than once, with copy and version counts.
 
-    Distinct versions are whole rows compared with NULL equal to NULL:
-    grouping by every column first collapses exact copies map-side.
+    Distinct versions are whole rows compared with NULL equal to NULL.
     """
-    versions = ticks.groupBy(*TICK_COLUMNS).agg(F.count("*").alias("_n"))
+    versions = dealt_ticks(ticks, "seq").groupBy(*TICK_COLUMNS).agg(F.count("*").alias("_n"))
     per_seq = versions.groupBy("seq").agg(F.sum("_n").alias("copies"), F.count("*").alias("distinct_versions"))
     return per_seq.filter(F.col("copies") > 1).withColumn("identical", F.col("distinct_versions") == 1)
 
