@@ -270,10 +270,10 @@ def minute_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def curate_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Every distinct tick with ``instrument_id`` and ``listed``, the ticker of its instrument; both NULL if unlisted.
+    """Every tick with ``instrument_id`` and ``listed``, the ticker of its instrument; both NULL if unlisted.
 
     Tickers match without surrounding spaces and in any case of A to Z. If several instruments match, the one
-    with the smallest id does.
+    with the smallest id does. The instrument list goes to every task, so the ticks stay where they are.
     """
 
     def plain(c: str) -> Column:
@@ -282,7 +282,7 @@ def curate_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     known = instruments.filter(F.col("instrument_id").isNotNull()).groupBy(plain("ticker").alias("_ticker")).agg(
         F.min(F.struct("instrument_id", F.col("ticker").alias("listed"))).alias("_i")
     )
-    return ticks.distinct().withColumn("_ticker", plain("ticker")).join(known, "_ticker", "left").drop("_ticker").select("*", "_i.*").drop("_i")
+    return ticks.withColumn("_ticker", plain("ticker")).join(F.broadcast(known), "_ticker", "left").drop("_ticker").select("*", "_i.*").drop("_i")
 
 
 def trade_markouts(ticks: DataFrame, horizon_seconds: int = 300, stretch_seconds: int = 1800) -> DataFrame:

@@ -106,6 +106,10 @@ def trade_markouts(spark: SparkSession, table_dir: str, horizon_seconds: int = 3
     return tk.trade_markouts(_ticks(spark, table_dir), horizon_seconds)
 
 
+# Parts of a trading day that are cleaned and written by different tasks.
+DAY_PARTS = 64
+
+
 def curated_ticks(
     spark: SparkSession, table_dir: str, target: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
@@ -115,11 +119,15 @@ def curated_ticks(
     """
     base = run_dir(spark, "curated_ticks")
     target, quarantine = target or f"{base}/ticks", quarantine or f"{base}/quarantine"
-    tied = tk.curate_ticks(_ticks(spark, table_dir), read_table(spark, table_dir, "instruments"))
-    tied.filter(F.col("instrument_id").isNull()).select(*TICK.fieldNames()).write.mode("overwrite").parquet(quarantine)
-    kept = tied.filter(F.col("instrument_id").isNotNull()).select(
+    ticks, instruments = _ticks(spark, table_dir), read_table(spark, table_dir, "instruments")
+    unlisted = tk.curate_ticks(ticks, instruments).filter(F.col("instrument_id").isNull())
+    unlisted.select(*TICK.fieldNames()).distinct().write.mode("overwrite").parquet(quarantine)
+    # Copies of a tick have the same day and part, so one shuffle serves both to drop them and to write by day.
+    parts = ticks.withColumn("day", F.col("trade_date")).withColumn("part", F.pmod(F.xxhash64("seq"), F.lit(DAY_PARTS)))
+    tied = tk.curate_ticks(tk.dealt_ticks(parts, "day", "part").distinct(), instruments).filter(F.col("instrument_id").isNotNull())
+    kept = tied.select(
         "seq", "instrument_id", F.col("listed").alias("ticker"), "trade_date", event_instant("trade_date", "time").alias("traded_at"),
-        "orderType", "investorType", "volume", "averagePrice", "received_at",
+        "orderType", "investorType", "volume", "averagePrice", "received_at", "day",
     )
-    kept.withColumn("day", F.col("trade_date")).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(target)
-    return spark.read.schema(kept.schema).parquet(target).select(*kept.columns)
+    kept.write.mode("overwrite").partitionBy("day").parquet(target)
+    return spark.read.schema(kept.drop("day").schema).parquet(target).drop("day")
