@@ -91,13 +91,13 @@ def duplicate_ticks(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def minute_ticks(spark: SparkSession, table_dir: str, target: str | None = None) -> DataFrame:
-    """The latest tick of each session minute, exported as JSON Lines with NULLs written.
+    """The latest tick of each session minute, exported as gzipped JSON Lines with NULLs written.
 
     Returns the exported records, read back with their schema.
     """
     target = target or run_dir(spark, "minute_ticks")
     out = tk.minute_ticks(_ticks(spark, table_dir))
-    export_json(out, target)
+    export_json(out, target, compression="gzip")
     return spark.read.schema(out.schema).json(target)
 
 

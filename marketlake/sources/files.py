@@ -23,9 +23,12 @@ def read_json_inferred(spark: SparkSession, path: str, multi_line: bool = True,
     return spark.read.option("multiLine", multi_line).option("primitivesAsString", as_text).json(path)
 
 
-def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a table as JSON Lines, writing NULL fields explicitly."""
-    df.write.mode(mode).option("ignoreNullFields", False).json(path)
+def export_json(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
+    """Write a table as JSON Lines, writing NULL fields explicitly.
+
+    ``compression`` is a codec such as ``gzip``, which Spark's reader tells by the file names.
+    """
+    df.write.mode(mode).option("ignoreNullFields", False).json(path, compression=compression)
 
 
 def write_by_key(df: DataFrame, key: str, path: str, mode: str = "errorifexists") -> None:
