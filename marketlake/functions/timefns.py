@@ -24,9 +24,8 @@ def seconds_of_day(time_text) -> Column:
     """``HH:mm:ss`` text to seconds since midnight; NULL when not a valid time of day."""
     t = _col(time_text)
     ok = t.rlike(TIME_OF_DAY_PATTERN)
-    h = F.regexp_extract(t, TIME_OF_DAY_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(t, TIME_OF_DAY_PATTERN, 2).try_cast("int")
-    s = F.regexp_extract(t, TIME_OF_DAY_PATTERN, 3).try_cast("int")
+    # A text that matches has its digits at fixed places.
+    h, m, s = (F.substring(t, at, 2).try_cast("int") for at in (1, 4, 7))
     return F.when(ok, h * 3600 + m * 60 + s)
 
 

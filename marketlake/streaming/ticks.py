@@ -26,7 +26,7 @@ heartbeat would never reach the watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -97,17 +97,40 @@ def minute_bars_stream(ticks: DataFrame, allowance_seconds: int = ALLOWANCE_SECO
     )
 
 
+# Sliding windows that share a row of the state.
+WINDOWS_PER_ROW = 5
+
+
+def _micros(interval: str) -> Column:
+    """The length of an interval such as ``5 minutes`` in microseconds."""
+    return F.unix_micros(F.timestamp_micros(F.lit(0)) + F.lit(interval).cast("interval"))
+
+
 def sliding_volume_stream(
     ticks: DataFrame, length: str = "5 minutes", slide: str = "1 minute", allowance_seconds: int = ALLOWANCE_SECONDS
 ) -> DataFrame:
-    """Traded volume and trades per ticker in sliding windows over on-time ticks."""
-    agg = on_time(ticks, allowance_seconds).groupBy("ticker", F.window("event_time", length, slide)).agg(
-        F.sum(F.coalesce(F.col("volume"), F.lit(0))).alias("volume"), F.count("seq").alias("trades"), _tick_count()
-    )
-    return _ticks_only(agg).select(
+    """Traded volume and trades per ticker in sliding windows over on-time ticks.
+
+    A few consecutive windows share a row of the state, since a row for each window would multiply every
+    tick by the number of its windows. They come out together, once the last of them closes.
+    """
+    span, step = " ".join([length] + [slide] * (WINDOWS_PER_ROW - 1)), " ".join([slide] * WINDOWS_PER_ROW)
+    t = on_time(ticks, allowance_seconds).withColumn("_span", F.window("event_time", span, step))
+    since = F.unix_micros("event_time") - F.unix_micros("_span.start")
+    sums = []
+    for i in range(WINDOWS_PER_ROW):
+        inside = (since >= _micros(slide) * i) & (since < _micros(slide) * i + _micros(length))
+        sums += [F.sum(F.when(inside, F.coalesce("volume", F.lit(0)))).alias(f"volume_{i}"), F.count(F.when(inside, F.col("seq"))).alias(f"trades_{i}")]
+    agg = t.groupBy("ticker", "_span").agg(*sums)
+    start = F.unix_micros("_span.start")
+    windows = F.array(*[
+        F.struct((start + _micros(slide) * i).alias("start"), F.col(f"volume_{i}").alias("volume"), F.col(f"trades_{i}").alias("trades"))
+        for i in range(WINDOWS_PER_ROW)
+    ])
+    return agg.select("ticker", F.inline(windows)).where("trades > 0").select(
         "ticker",
-        instant_to_local(F.col("window.start")).alias("window_start"),
-        instant_to_local(F.col("window.end")).alias("window_end"),
+        instant_to_local(F.timestamp_micros("start")).alias("window_start"),
+        instant_to_local(F.timestamp_micros(F.col("start") + _micros(length))).alias("window_end"),
         "volume",
         "trades",
     )

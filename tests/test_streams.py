@@ -73,6 +73,28 @@ def test_a_tick_dated_ahead_costs_no_other(spark, scratch, build):
         assert sorted(tickers) == ["A", "A", "A", "B", "C"]
 
 
+@pytest.mark.parametrize("length, slide", [(300, 60), (90, 40)])
+def test_sliding_windows_share_rows_of_the_state(spark, scratch, length, slide):
+    ticks = [tick(i, "A", 2, f"09:{i:02d}:30", volume=i or None) for i in range(12)]
+    deliver(spark, f"{scratch}/in", TICK, [ticks, [heartbeat(6)]])
+    volumes = st.sliding_volume_stream(st.tick_file_stream(spark, f"{scratch}/in"), f"{length} seconds", f"{slide} seconds")
+    query = st.write_stream(volumes, f"{scratch}/out", f"{scratch}/checkpoint")
+    query.processAllAvailable()
+    rows = max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "stateStoreSave")
+    query.stop()
+    want = {}
+    for i in range(12):
+        traded = int(at(2, f"09:{i:02d}:30").timestamp())
+        for start in range(traded // slide * slide, traded - length, -slide):
+            volume, trades = want.get(start, (0, 0))
+            want[start] = volume + i, trades + 1
+    epoch = dt.datetime(1970, 1, 1) + UTC_OFFSET
+    found = spark.read.parquet(f"{scratch}/out").collect()
+    assert sorted(((r.window_start - epoch).total_seconds(), r.volume, r.trades) for r in found) == sorted((s, *v) for s, v in want.items())
+    assert {r.window_end - r.window_start for r in found} == {dt.timedelta(seconds=length)}
+    assert rows < len(want) / 2
+
+
 def test_silent_tickers(spark, scratch):
     batches = [
         [tick(1, "A", 2, "09:00:00"), tick(2, "B", 2, "09:00:00"), tick(3, "C", 2, "11:00:00", at(2, "09:00:02"))],
